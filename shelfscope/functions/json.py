@@ -86,26 +86,31 @@ def as_object(v: Column, members: tuple[str, ...]) -> Column:
     return F.try_variant_get(v, "$", f"struct<{struct}>")
 
 
+def _array_of(v: Column, item_schema: str, item_type: str) -> Column:
+    """A JSON array whose items all have one JSON type (no nulls); NULL otherwise.
+
+    ``schema_of_variant`` merges the item types of an array, so one check covers every
+    item; a null item merges away and is caught by comparing sizes after the cast.
+    """
+    items = F.try_variant_get(v, "$", f"array<{item_type}>")
+    ok = F.schema_of_variant(v).isin(f"ARRAY<{item_schema}>", "ARRAY<VOID>") & (
+        F.size(items) == F.size(F.array_compact(items))
+    )
+    return F.when(F.coalesce(ok, F.lit(False)), items)
+
+
 def as_string_array(v: Column) -> Column:
     """A JSON array whose items are all strings; NULL when any item is not a string."""
-    items = as_array(v)
-    return F.when(
-        F.forall(items, lambda x: is_string(x)),
-        F.transform(items, lambda x: F.variant_get(x, "$", "string")),
-    )
+    return _array_of(v, "STRING", "string")
 
 
 def is_string_array(v: Column) -> Column:
-    return F.coalesce(F.forall(as_array(v), lambda x: is_string(x)), F.lit(False))
+    return as_string_array(v).isNotNull()
 
 
 def as_bigint_array(v: Column) -> Column:
     """A JSON array whose items are all integral numbers; NULL otherwise."""
-    items = as_array(v)
-    return F.when(
-        F.forall(items, lambda x: is_integer(x)),
-        F.transform(items, lambda x: F.variant_get(x, "$", "bigint")),
-    )
+    return _array_of(v, "BIGINT", "bigint")
 
 
 def _descriptions(v: Column) -> Column:

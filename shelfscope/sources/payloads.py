@@ -45,21 +45,32 @@ EXTRA_COLUMNS: tuple[str, ...] = (
 )
 
 
+def evaluate_once(df: DataFrame, *cols: Column) -> DataFrame:
+    """Append columns that are computed exactly once per row.
+
+    The columns come out of a one-row generator, so later filters on anything derived from
+    them cannot be pushed below it and re-evaluate the expression (Catalyst inlines a
+    projected expression into every filter that is pushed through the projection).
+    """
+    return df.select("*", F.inline(F.array(F.struct(*cols))))
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``data``: the object under the requested id's member, as a struct of variants.
 
     ``data`` is NULL when the body does not parse, the top level is not an object, the
     id's member is missing or ``data`` is not an object. ``parsed`` tells parsing apart.
+    Each body is parsed once.
     """
     struct = ",".join(f"`{m}`:variant" for m in DATA_MEMBERS)
-    doc = F.try_parse_json(F.col("body"))
-    members = F.try_variant_get(doc, "$", "map<string,variant>")
+    columns = payloads.columns
+    docs = evaluate_once(payloads, F.try_parse_json(F.col("body")).alias("_doc"))
+    members = F.try_variant_get(F.col("_doc"), "$", "map<string,variant>")
     entry = F.try_element_at(members, F.col("app_id").cast("string"))
-    return payloads.select(
-        "*",
-        doc.isNotNull().alias("parsed"),
+    return evaluate_once(
+        docs.select(*columns, "_doc", F.col("_doc").isNotNull().alias("parsed")),
         F.try_variant_get(entry, "$.data", f"struct<{struct}>").alias("data"),
-    )
+    ).drop("_doc")
 
 
 def rejection_reason(body: Column, parsed: Column, data: Column) -> Column:
