@@ -18,12 +18,16 @@ from shelfscope.operators.aggregates import median_from_frequencies, price_frequ
 from shelfscope.schema import TYPED_COLUMNS
 
 
-def latest_per_key(rows: DataFrame, key: str = "app_id",
+def latest_per_key(rows: DataFrame, key="app_id",
                    order: tuple[str, ...] = ("fetched_at", "body")) -> DataFrame:
-    """One row per key: the greatest by ``order`` (lexicographic), other columns carried."""
-    rest = [c for c in rows.columns if c != key and c not in order]
+    """One row per key: the greatest by ``order`` (lexicographic), other columns carried.
+
+    ``key`` is a column name or a tuple of names.
+    """
+    keys = (key,) if isinstance(key, str) else tuple(key)
+    rest = [c for c in rows.columns if c not in keys and c not in order]
     best = F.max(F.struct(*order, *rest)).alias("_best")
-    return rows.groupBy(key).agg(best).select(key, "_best.*").select(*rows.columns)
+    return rows.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*rows.columns)
 
 
 def current_catalog(typed_with_body: DataFrame) -> DataFrame:

@@ -62,3 +62,71 @@ def batch_positions(batch: DataFrame) -> DataFrame:
     size = F.count(F.lit(1)).over(Window.partitionBy())
     return batch.select(
         "app_id", "batch_index", (first.cast("double") * F.lit(100.0) / size).alias("position"))
+
+
+# ---------------------------------------------------------------------------------------
+# One day's resumable ingest.
+
+import datetime as dt  # noqa: E402
+import logging  # noqa: E402
+
+from pyspark.sql import SparkSession  # noqa: E402
+
+log = logging.getLogger(__name__)
+
+
+def batch_outcomes(batch: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Each batch entry joined to its latest response, classified and flattened.
+
+    Only responses of batch ids are read: the batch (at most n ids) is broadcast into a
+    semi-join over the responses, so the heavy parsing runs on those responses alone.
+    """
+    from shelfscope.plans.current_catalog import latest_per_key
+    from shelfscope.sources.payloads import classify_payloads, typed_fields
+
+    ids = batch.select("app_id").distinct()
+    mine = payloads.select("app_id", "fetched_at", "http_status", "body").join(
+        F.broadcast(ids), "app_id", "left_semi")
+    latest = latest_per_key(mine, "app_id", ("fetched_at", "body"))
+    classified = classify_payloads(latest).select(
+        "app_id", "fetched_at", "body", "reason", *typed_fields(F.col("data")))
+    joined = batch.join(classified.withColumn("_found", F.lit(True)), "app_id", "left")
+    reason = F.when(F.col("_found").isNull(), F.lit("no_payload")).otherwise(F.col("reason"))
+    return joined.withColumn("reason", reason).withColumn("accepted", reason.isNull())
+
+
+def ingest_daily_batch(spark: SparkSession, listed: DataFrame, catalog: DataFrame,
+                       payloads: DataFrame, folder: str, day: dt.date,
+                       n: int = DEFAULT_BATCH) -> DataFrame:
+    """Run the ingest of ``day`` into ``folder``; returns (app_id, batch_index, accepted, reason).
+
+    Layout under ``folder``: ``snapshots/`` (CSV snapshot per day), ``quarantine/`` and
+    ``outcomes/`` (parquet, one ``day=`` partition each). Quarantine and outcomes are
+    written first and the snapshot last: its committed write is what marks the day done.
+    A day already done is not run again; its recorded outcomes are returned.
+    """
+    from shelfscope.sources import fs
+    from shelfscope.sources.snapshots import encode_snapshot_rows, write_snapshot_once
+
+    root = folder.rstrip("/")
+    snapshots, part = f"{root}/snapshots", f"day={day.isoformat()}"
+    outcomes_dir, quarantine_dir = f"{root}/outcomes/{part}", f"{root}/quarantine/{part}"
+    done = fs.committed(spark, f"{snapshots}/snapshot_date={day.isoformat()}")
+    if not done:
+        batch = next_fetch_batch(listed, catalog, n)
+        result = batch_outcomes(batch, payloads).persist()
+        try:
+            result.filter(~F.col("accepted")).select(
+                "app_id", "batch_index", "fetched_at", "reason").write.mode("overwrite").parquet(
+                quarantine_dir)
+            result.select("app_id", "batch_index", "accepted", "reason").write.mode(
+                "overwrite").parquet(outcomes_dir)
+            accepted = result.filter(F.col("accepted"))
+            encoded = encode_snapshot_rows(accepted).withColumn("snapshot_date", F.lit(day))
+            write_snapshot_once(spark, encoded, snapshots, day)
+        finally:
+            result.unpersist()
+    outcomes = spark.read.parquet(outcomes_dir)
+    if outcomes.filter(F.col("accepted")).limit(1).count() == 0:
+        log.warning("ingest of %s accepted no entry; the cursor does not move", day)
+    return outcomes.select("app_id", "batch_index", "accepted", "reason")
