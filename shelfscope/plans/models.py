@@ -29,7 +29,7 @@ from shelfscope.plans.current_catalog import AUDIO_FOOTNOTE
 
 HOLD_OUT = 5          # one app in five is held out
 TOP_GENRES = 10       # genres the tagger learns
-TEXT_FEATURES = 1 << 18
+TEXT_FEATURES = 1 << 16
 
 
 def held_out(col="app_id"):
@@ -48,7 +48,7 @@ def genre_tagger(current: DataFrame) -> DataFrame:
     Returns held-out quality per genre: support, predicted, precision, recall, f1 and the
     accuracy of always answering 'no' for comparison.
     """
-    docs = _text(current)
+    docs = _text(current).cache()
     train, test = docs.filter(~held_out()), docs.filter(held_out())
     features = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
