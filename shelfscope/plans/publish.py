@@ -13,6 +13,7 @@ stay exact because the partials are frequency tables, not per-day statistics.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -55,6 +56,8 @@ APPROX_IN_DATAFRAME_FORM = {
     "category_price_median": R.category_price_median_approx,
 }
 MANIFEST_SCHEMA = "report string, form string, row_count bigint"
+# Report writes submitted at the same time.
+PARALLEL_WRITES = 8
 
 
 def report_forms(spark: SparkSession, raw: DataFrame, view: str = "catalog"):
@@ -84,10 +87,14 @@ def publish_reports(spark: SparkSession, raw: DataFrame, out: str,
     # deriving the input again for every report (lost blocks are recomputed from lineage).
     narrow = raw.select(*REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for folder, form, report in report_forms(spark, narrow):
-            if (form == "SQL" and not use_sql) or (form == "NonSQL" and not use_dataframe):
-                continue
-            manifest.append((folder, form, write_report_csv(report, f"{out}/{form}/{folder}")))
+        wanted = [(folder, form, report) for folder, form, report in report_forms(spark, narrow)
+                  if (form == "SQL" and use_sql) or (form == "NonSQL" and use_dataframe)]
+        # The reports are independent small jobs: submit them together so the scheduler
+        # can overlap their stages instead of running 28 short jobs back to back.
+        with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+            counts = list(pool.map(
+                lambda job: write_report_csv(job[2], f"{out}/{job[1]}/{job[0]}"), wanted))
+        manifest = [(folder, form, n) for (folder, form, _), n in zip(wanted, counts)]
     finally:
         narrow.unpersist()
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
