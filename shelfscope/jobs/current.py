@@ -14,9 +14,16 @@ def typed_rows(spark: SparkSession, root: str) -> DataFrame:
     return P.typed_catalog(payloads(spark, root), extras=True)
 
 
-def current_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The current catalog with helper columns."""
-    return C.current_catalog(typed_rows(spark, root))
+def current_rows(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The current catalog with helper columns, or only ``columns`` when given.
+
+    Naming the columns an analysis reads keeps the others out of the per-app aggregate,
+    so they are neither extracted from the bodies nor shuffled.
+    """
+    typed = typed_rows(spark, root)
+    if columns:
+        typed = typed.select("app_id", "fetched_at", "body", *columns)
+    return C.current_catalog(typed)
 
 
 def build_typed_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -32,63 +39,63 @@ def upsert_current_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publisher_product_counts(spark: SparkSession, root: str) -> DataFrame:
-    return C.publisher_product_counts(current_rows(spark, root))
+    return C.publisher_product_counts(current_rows(spark, root, "publishers"))
 
 
 def developer_product_counts(spark: SparkSession, root: str) -> DataFrame:
-    return C.developer_product_counts(current_rows(spark, root))
+    return C.developer_product_counts(current_rows(spark, root, "developers"))
 
 
 def supported_language_counts(spark: SparkSession, root: str) -> DataFrame:
-    return C.supported_language_counts(current_rows(spark, root))
+    return C.supported_language_counts(current_rows(spark, root, "supported_languages"))
 
 
 def dlc_counts_per_base_game(spark: SparkSession, root: str) -> DataFrame:
-    return C.dlc_counts_per_base_game(current_rows(spark, root))
+    return C.dlc_counts_per_base_game(current_rows(spark, root, "dlc"))
 
 
 def orphan_content(spark: SparkSession, root: str) -> DataFrame:
-    return C.orphan_content(current_rows(spark, root))
+    return C.orphan_content(current_rows(spark, root, "product_type", "full_game_app_id", "full_game_app_id_text", "full_game_name"))
 
 
 def genre_metacritic_avg(spark: SparkSession, root: str) -> DataFrame:
-    return C.genre_metacritic_avg(current_rows(spark, root))
+    return C.genre_metacritic_avg(current_rows(spark, root, "genres", "metacritic_score"))
 
 
 def genre_pair_counts(spark: SparkSession, root: str) -> DataFrame:
-    return C.genre_pair_counts(current_rows(spark, root))
+    return C.genre_pair_counts(current_rows(spark, root, "genres"))
 
 
 def releases_per_year_by_genre(spark: SparkSession, root: str) -> DataFrame:
-    return C.releases_per_year_by_genre(current_rows(spark, root))
+    return C.releases_per_year_by_genre(current_rows(spark, root, "release_date", "genres"))
 
 
 def price_stats_by_type(spark: SparkSession, root: str) -> DataFrame:
-    return C.price_stats_by_type(current_rows(spark, root))
+    return C.price_stats_by_type(current_rows(spark, root, "product_type", "price"))
 
 
 def price_format_mix(spark: SparkSession, root: str) -> DataFrame:
-    return C.price_format_mix(current_rows(spark, root))
+    return C.price_format_mix(current_rows(spark, root, "price"))
 
 
 def platform_support_by_genre(spark: SparkSession, root: str) -> DataFrame:
-    return C.platform_support_by_genre(current_rows(spark, root))
+    return C.platform_support_by_genre(current_rows(spark, root, "genres", "windows_compatible", "mac_compatible", "linux_compatible"))
 
 
 def controller_support_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return C.controller_support_by_year(current_rows(spark, root))
+    return C.controller_support_by_year(current_rows(spark, root, "release_date", "controller_support"))
 
 
 def metacritic_score_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return C.metacritic_score_distribution(current_rows(spark, root))
+    return C.metacritic_score_distribution(current_rows(spark, root, "metacritic_score"))
 
 
 def required_age_counts(spark: SparkSession, root: str) -> DataFrame:
-    return C.required_age_counts(current_rows(spark, root))
+    return C.required_age_counts(current_rows(spark, root, "required_age"))
 
 
 def approx_price_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
-    return C.approx_price_quantiles_by_type(current_rows(spark, root))
+    return C.approx_price_quantiles_by_type(current_rows(spark, root, "product_type", "price"))
 
 
 def price_change_history(spark: SparkSession, root: str) -> DataFrame:
