@@ -1,8 +1,8 @@
 """Connected components of an undirected graph given as an edge table.
 
 Min-label propagation with pointer jumping: every node starts with its own id as label;
-each round a node takes the smallest label among itself and its neighbours, then the label
-of its label. Labels only decrease, so a round that leaves the sum of labels unchanged has
+each round a node takes the smallest label among itself and its neighbours, then (a few
+times over) the label of its label. Labels only decrease, so a round that leaves the sum of labels unchanged has
 changed nothing and the labels are final: each equals the smallest id of the component.
 Each round is checkpointed to the shared folder, which keeps the plan short and lets a
 lost executor be recovered from the last round instead of from the start.
@@ -10,12 +10,18 @@ lost executor be recovered from the last round instead of from the start.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.session import ensure_checkpoint_dir
 
 MAX_ROUNDS = 64
+# Pointer jumps per round. More jumps shorten chains faster but make the jump joins, which
+# are skewed toward a large family's root, heavier; one keeps each round light.
+JUMPS = 1
+log = logging.getLogger(__name__)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -32,16 +38,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ids = nodes.select("id").unionByName(both.select(F.col("src").alias("id"))).distinct()
     labels = ids.select("id", F.col("id").alias("label")).checkpoint()
     total = labels.agg(F.sum("label")).first()[0]
-    for _ in range(MAX_ROUNDS):
+    for round_ in range(MAX_ROUNDS):
         seen = both.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy("src").agg(
             F.min("label").alias("m")).withColumnRenamed("src", "id")
         step = labels.join(seen, "id", "left").select(
             "id", F.least("label", F.coalesce("m", "label")).alias("label"))
-        parent = step.select(F.col("id").alias("label"), F.col("label").alias("up"))
-        jumped = step.join(parent, "label", "left").select(
-            "id", F.least("label", F.coalesce("up", "label")).alias("label")).checkpoint()
+        jumped = step
+        for _ in range(JUMPS):
+            parent = jumped.select(F.col("id").alias("label"), F.col("label").alias("up"))
+            jumped = jumped.join(parent, "label", "left").select(
+                "id", F.least("label", F.coalesce("up", "label")).alias("label"))
+        jumped = jumped.checkpoint()
         new_total = jumped.agg(F.sum("label")).first()[0]
         labels = jumped
+        log.info("components round %d: label sum %d", round_ + 1, new_total)
         if new_total == total:
             break
         total = new_total
