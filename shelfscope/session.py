@@ -2,28 +2,46 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+SETTING = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The folder below which jobs keep intermediate tables, stable for a session.
 
-    Jobs that cut lineage or keep tables between runs write below this folder, so every
-    executor can read what another one wrote. It is never chosen here: a deployment sets
-    it, and tests set their own.
+    A deployment names it in ``spark.checkpoint.dir``. Without that setting it is a folder
+    on the session's default file system, chosen once and remembered in the setting. A
+    machine's own disk is accepted only when the whole session runs on that machine: on a
+    cluster every executor would write to a disk of its own, and reads would miss files.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get(SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        path = _default_dir(spark)
+        spark.conf.set(SETTING, path)
     return path.rstrip("/")
 
 
+def _default_dir(spark: SparkSession) -> str:
+    jvm, hadoop = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    files = jvm.org.apache.hadoop.fs.FileSystem.get(hadoop)
+    if files.getUri().getScheme() != "file":
+        return f"{files.getHomeDirectory().toString()}/shelfscope-shared"
+    return local_dir(spark.sparkContext.master)
+
+
+def local_dir(master: str) -> str:
+    """A new folder on this machine, for sessions whose tasks all run on it."""
+    if master.split("[")[0] != "local":
+        raise RuntimeError(
+            f"{SETTING} is not set and the default file system is this machine's disk; "
+            "point it at a folder that all executors share")
+    return "file://" + tempfile.mkdtemp(prefix="shelfscope-")
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/shelfscope/{purpose}/{uuid.uuid4().hex}"
@@ -33,3 +51,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the shared folder if only the setting is given."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+
+
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared storage and read it back.
+
+    Cuts the lineage like a checkpoint, but compressed and in columns: later steps read
+    only what they need, and a lost executor costs no more than the step at hand.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
