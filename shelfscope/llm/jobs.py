@@ -7,8 +7,9 @@ returns one row per input row (or group) with ids, verdicts and checksums of the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfscope.llm import quality_rules, url_filter
+from shelfscope.llm import quality_rules, sharding, url_filter
 from shelfscope.llm.url_filter import UrlRule
 from shelfscope.session import store
 from shelfscope.sources.tables import read_table
@@ -34,3 +35,11 @@ def judge_urls(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "pages").select("page_id", "url")
     return url_filter.filter_urls(pages, URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict")
+
+
+def shard_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal bytes, equal texts together."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return sharding.shard_documents(docs).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
