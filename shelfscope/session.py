@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,3 +64,13 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python functions in tasks import this package, wherever it is installed."""
+    if spark.conf.get("shelfscope.shipped", None) != spark.sparkContext.applicationId:
+        here = Path(__file__).resolve().parent
+        archive = shutil.make_archive(
+            f"{tempfile.mkdtemp(prefix='shelfscope-')}/{here.name}", "zip", here.parent, here.name)
+        spark.sparkContext.addPyFile(archive)
+        spark.conf.set("shelfscope.shipped", spark.sparkContext.applicationId)
