@@ -6,14 +6,17 @@ returns one row per input row (or group) with ids, verdicts and checksums of the
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import quality_rules, sharding, url_filter
+from shelfscope.llm import decontaminate, packing, quality_rules, sharding, url_filter
 from shelfscope.llm.url_filter import UrlRule
 from shelfscope.session import store
 from shelfscope.sources.tables import read_table
 
+TOKENIZER = "word_bpe_49k.json"
 URL_RULES = [
     UrlRule("allow", "org"), UrlRule("block", "example.org", "/es/"),
     UrlRule("block", "example.org", "/en/1"), UrlRule("allow", "com", "/fr/"),
@@ -43,3 +46,19 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     return sharding.shard_documents(docs).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def find_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that lie in a passage of a benchmark item."""
+    found = decontaminate.find_benchmark(
+        read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def pack_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as token pieces in sequences of 2048."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))

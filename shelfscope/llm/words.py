@@ -78,13 +78,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITESPACE) -> Words:
+def split_words(texts: pa.Array, separators: bytes = WHITESPACE,
+                fold_case: bool = True) -> Words:
     """Find and hash every word of every text."""
     data, offsets = text_bytes(texts)
     is_word = np.ones(256, bool)
     is_word[np.frombuffer(separators, np.uint8)] = False
     values = np.where(is_word, _BYTE_VALUES, np.uint64(0))
-    values[0x41:0x5B] = values[0x61:0x7B]
+    if fold_case:
+        values[0x41:0x5B] = values[0x61:0x7B]
 
     inside = is_word[data]
     before = np.zeros(len(data) + 1, bool)
@@ -128,3 +130,14 @@ def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
         own = words.hashes[words.first[i]:words.first[i + 1]]
         out[first[i]] = (own * _ORDER[:len(own)]).sum(dtype=np.uint64) + np.uint64(len(own))
     return mix(out), first
+
+
+def by_size(table: pa.RecordBatch, column: str, most: int = 4 << 20) -> list[pa.RecordBatch]:
+    """Cut a batch so that texts of one piece hold at most ``most`` bytes, or are one row."""
+    _, offsets = text_bytes(table[column])
+    pieces, i = [], 0
+    while i < table.num_rows:
+        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + most, "right")) - 1)
+        pieces.append(table.slice(i, j - i))
+        i = j
+    return pieces
