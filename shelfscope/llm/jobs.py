@@ -11,9 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import decontaminate, packing, quality_rules, sharding, url_filter
+from shelfscope.llm import decontaminate, packing, quality_rules, sharding, url_filter, warc
 from shelfscope.llm.url_filter import UrlRule
-from shelfscope.session import store
+from shelfscope.session import fresh_dir, store
 from shelfscope.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -62,3 +62,10 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents as token pieces in sequences of 2048."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to web archives and read back."""
+    path = fresh_dir(spark, "warc")
+    warc.archive_pages(read_table(spark, root, "pages").select("page_id", "url", "html"), path)
+    return warc.page_records(spark, path)
