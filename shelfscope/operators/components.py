@@ -1,11 +1,12 @@
 """Connected components of an undirected graph given as an edge table.
 
-Min-label propagation with pointer jumping: every node starts with its own id as label;
-each round a node takes the smallest label among itself and its neighbours, then (a few
-times over) the label of its label. Labels only decrease, so a round that leaves the sum of labels unchanged has
-changed nothing and the labels are final: each equals the smallest id of the component.
-Each round is checkpointed to the shared folder, which keeps the plan short and lets a
-lost executor be recovered from the last round instead of from the start.
+Alternates two steps until the edges stay as they are. The large star hangs every neighbour
+that is larger than a node onto the smallest node around; the small star does so for the
+smaller ones. What is left is one star per component, with its smallest id in the middle. The
+number of rounds grows with the logarithm of the graph's size, also for long chains, and
+there is no limit on it. Each round is stored in the shared folder, so a lost executor costs
+one round. A node with very many edges meets one minimum per task before the shuffle, and
+joins with a single row, which Spark can split over tasks.
 """
 
 from __future__ import annotations
@@ -15,46 +16,41 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.session import ensure_checkpoint_dir
+from shelfscope.session import store
 
-MAX_ROUNDS = 64
-# Pointer jumps per round. More jumps shorten chains faster but make the jump joins, which
-# are skewed toward a large family's root, heavier; one keeps each round light.
-JUMPS = 1
 log = logging.getLogger(__name__)
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """``edges`` (v, m) with v > m: link larger neighbours of each node to its minimum."""
+    both = edges.unionByName(edges.select(F.col("m").alias("v"), F.col("v").alias("m")))
+    least = both.groupBy("v").agg(F.least(F.min("m"), F.first("v")).alias("low"))
+    return both.join(least, "v").filter(F.col("m") > F.col("v")).select(
+        F.col("m").alias("v"), F.col("low").alias("m")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("v").agg(F.min("m").alias("low"))
+    moved = edges.join(least, "v").filter(F.col("m") > F.col("low")).select(
+        F.col("m").alias("v"), F.col("low").alias("m"))
+    return moved.unionByName(least.withColumnRenamed("low", "m")).distinct()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): component = smallest id connected to ``id``.
 
     ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst`` (direction ignored).
     Edge end points that are not listed as nodes are added.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
-    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-                             ).distinct().checkpoint()
-    ids = nodes.select("id").unionByName(both.select(F.col("src").alias("id"))).distinct()
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint()
-    total = labels.agg(F.sum("label")).first()[0]
-    for round_ in range(MAX_ROUNDS):
-        seen = both.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("m")).withColumnRenamed("src", "id")
-        step = labels.join(seen, "id", "left").select(
-            "id", F.least("label", F.coalesce("m", "label")).alias("label"))
-        jumped = step
-        for _ in range(JUMPS):
-            parent = jumped.select(F.col("id").alias("label"), F.col("label").alias("up"))
-            jumped = jumped.join(parent, "label", "left").select(
-                "id", F.least("label", F.coalesce("up", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        new_total = jumped.agg(F.sum("label")).first()[0]
-        labels = jumped
-        log.info("components round %d: label sum %d", round_ + 1, new_total)
-        if new_total == total:
-            break
-        total = new_total
-    else:
-        raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
-    return labels.withColumnRenamed("label", "component")
+    links = store(edges.filter(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("v"), F.least("src", "dst").alias("m")).distinct(), "edges")
+    state, round_ = None, 0
+    while (now := links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("v", "m"))).first()) != state:
+        state, round_ = now, round_ + 1
+        links = store(_small_star(_large_star(links)), "edges")
+        log.info("components round %d: %d edges", round_, now[0])
+    ids = nodes.select("id").unionByName(edges.select(F.explode(F.array("src", "dst")).alias("id")))
+    return ids.filter(F.col("id").isNotNull()).distinct().join(
+        links.select(F.col("v").alias("id"), "m"), "id", "left").select(
+            "id", F.coalesce("m", "id").alias("component"))
