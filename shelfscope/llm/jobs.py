@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import decontaminate, packing, quality_rules, sharding, url_filter, warc
+from shelfscope.llm import (
+    decontaminate, language, packing, quality_model, quality_rules, sharding, url_filter, warc)
 from shelfscope.llm.url_filter import UrlRule
 from shelfscope.session import fresh_dir, store
 from shelfscope.sources.tables import read_table
@@ -69,3 +70,27 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "warc")
     warc.archive_pages(read_table(spark, root, "pages").select("page_id", "url", "html"), path)
     return warc.page_records(spark, path)
+
+
+def id_checksum(column: str = "doc_id") -> Column:
+    """CRC-32 of an id as text, for dividing rows into folds; 0 for a null id."""
+    return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")), F.lit(0))
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document; a quarter of the ids is kept out of the training."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = id_checksum() % 4 == 2
+    model = language.train(docs.filter(~held_out))
+    return language.identify(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Learned quality of every document; a third of the ids is kept out of the training."""
+    held_out = id_checksum() % 3 == 1
+    labels = read_table(spark, root, "labels").filter(~held_out)
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return quality_model.score_quality(docs, labels).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
