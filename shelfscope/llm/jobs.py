@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm import (
-    decontaminate, language, packing, quality_model, quality_rules, sharding, url_filter, warc)
+    decontaminate, language, near_duplicates, packing, quality_model, quality_rules, sharding, url_filter,
+    warc)
 from shelfscope.llm.url_filter import UrlRule
 from shelfscope.session import fresh_dir, store
 from shelfscope.sources.tables import read_table
@@ -25,6 +26,11 @@ URL_RULES = [
 ]
 
 
+def tokenizer_path() -> str:
+    """The packing jobs' tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts and the verdict of the adaptive quality rules for every document."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang", "source")
@@ -62,7 +68,7 @@ def find_leaks(spark: SparkSession, root: str) -> DataFrame:
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents as token pieces in sequences of 2048."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return packing.pack(docs, tokenizer_path())
 
 
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -94,3 +100,9 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality_model.score_quality(docs, labels).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicates(docs).drop("text_key", "set_key")
