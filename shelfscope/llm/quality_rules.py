@@ -103,14 +103,18 @@ def measure(docs: DataFrame) -> DataFrame:
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
             "n_repeat_words": _covered_by_repeats(F.col("_runs"), F.col("_placed")).cast("long"),
         }))
-    share = lambda a, b: F.col(a) / F.greatest(F.col(b), F.lit(1))
-    return counted.withColumns({
+    share = lambda a, b: F.col(a) / F.greatest(F.col(b), F.lit(1))
+    shares = {
         "symbol_share": share("n_symbols", "word_chars"),
         "capital_share": share("_capitals", "word_chars"),
         "dup_line_share": share("n_dup_lines", "_n_lines"),
         "repeat_share": share("n_repeat_words", "n_words"),
         "word_length": share("word_chars", "n_words"),
-    }).drop("_words", "_lines", "_hashes", "_runs", "_placed", "_capitals", "_n_lines")
+    }
+    # Through a generator: a later filter on a measure must not repeat the measuring.
+    measures = F.struct(*COUNTS, *[value.alias(name) for name, value in shares.items()])
+    kept = [c for c in docs.columns if c not in COUNTS and c not in shares]
+    return counted.select(*kept, F.inline(F.array(measures)))
 
 
 def base_failed(min_words: int = 50, max_repeat_percent: int = 50) -> Column:
