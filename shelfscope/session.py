@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 SETTING = "spark.checkpoint.dir"
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -59,11 +60,17 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared storage and read it back.
 
     Cuts the lineage like a checkpoint, but compressed and in columns: later steps read
-    only what they need, and a lost executor costs no more than the step at hand.
+    only what they need, and a lost executor costs no more than the step at hand. The step's
+    shuffle files serve nobody once it is stored, so Spark is told to remove them then.
     """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = fresh_dir(spark, purpose), spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def ship_package(spark: SparkSession) -> None:
