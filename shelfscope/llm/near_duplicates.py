@@ -36,6 +36,8 @@ COUNTED = 1 << 16
 SMALL = 64  # sets below this size have a part for every shingle
 BAND = 4  # each further band reaches to this times its lower edge
 FILTER_BITS = 1 << 23
+PROFILE = 256
+PARITY = [f"parity{k}" for k in range(8)]
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -115,8 +117,21 @@ def _signed(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(sign, "key long, signature long")
 
 
+def profile(own: np.ndarray) -> bytes:
+    """How many shingles of a set fall into each of PROFILE classes, one byte each."""
+    return np.minimum(np.bincount((own >> np.uint64(7)).astype(np.int64) % PROFILE,
+                                  minlength=PROFILE), 255).astype(np.uint8).tobytes()
+
+
+def parity(own: np.ndarray) -> np.ndarray:
+    """Whether the number of shingles is odd, for 64 classes of shingles per PARITY column."""
+    classes = 64 * len(PARITY)
+    odd = np.bincount((own >> np.uint64(17)).astype(np.int64) % classes, minlength=classes) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _texts(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """(key, text) for the given set keys, and a few others.
+    """(key, size, parity ..., profile, text) for the given set keys, and a few others.
 
     The keys are sent to the tasks as a bitmap of fixed size; what it lets through too much
     only costs time.
@@ -140,11 +155,36 @@ def _texts(docs: DataFrame, keys: DataFrame) -> DataFrame:
                 if key is not None and key not in done and let[key % FILTER_BITS]:
                     found[key] = i
                     done.add(key)
+            own = [sets[i] for i in found.values()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(found), pa.int64()), piece["text"].take(pa.array(
-                    list(found.values()), pa.int64()))], ["key", "text"])
+                [pa.array(list(found), pa.int64()), pa.array([len(x) for x in own], pa.int64()),
+                 *map(pa.array, np.array([parity(x) for x in own], np.int64).reshape(-1, len(PARITY)).T),
+                 pa.array([profile(x) for x in own], pa.binary()),
+                 piece["text"].take(pa.array(list(found.values()), pa.int64()))],
+                ["key", "size", *PARITY, "profile", "text"])
+
+    return docs.select("text").mapInArrow(
+        pick, f"key long, size long, {' long, '.join(PARITY)} long, profile binary, text string"
+    ).dropDuplicates(["key"])
+
+
+def _possible(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The (src, dst, sizes) pairs that profiles do not rule out; ``sizes`` is the sum of both.
+
+    Sets differ in at least as many shingles as their profiles do, so no link is lost.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(
+                -1, PROFILE).astype(np.int16) for c in ("profile", "_profile"))
+            differ = np.abs(left - right).sum(axis=1, dtype=np.int64)
+            most = (100 - percent) * batch["sizes"].to_numpy()
+            yield batch.select(["src", "dst"]).filter(pa.array((100 + percent) * differ <= most))
 
-    return docs.select("text").mapInArrow(pick, "key long, text string").dropDuplicates(["key"])
+    own = texts.select(F.col("key").alias("src"), "profile")
+    other = texts.select(F.col("key").alias("dst"), F.col("profile").alias("_profile"))
+    return pairs.join(own, "src").join(other, "dst").select(
+        "src", "dst", "sizes", "profile", "_profile").mapInArrow(compare, "src long, dst long")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -160,7 +200,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                     keep.append(100 * same >= percent * (len(a) + len(b) - same))
                 yield piece.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
-    sides = pairs.join(texts.withColumnRenamed("key", "src"), "src").join(
+    sides = pairs.join(texts.select(F.col("key").alias("src"), "text"), "src").join(
         texts.select(F.col("key").alias("dst"), F.col("text").alias("other")), "dst")
     return sides.select("src", "dst", "text", "other").mapInArrow(compare, "src long, dst long")
 
@@ -191,30 +231,54 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     rows = store(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
         measure, "doc_id long, text_key long, set_key long, n_shingles long"), "shingle-sets")
 
-    # Signatures that different sets share, with the smallest set beside each.
+    # Signatures that different sets share, with the smallest set beside each. Near copies
+    # share most of theirs; signatures of the same sets are one, named for all of these sets.
     beside = Window.partitionBy("signature")
-    shared = store(_signed(docs, _rarity(docs)).withColumns(
-        {"least": F.min("key").over(beside), "most": F.max("key").over(beside)}
-    ).filter(F.col("least") < F.col("most")).drop("most"), "shared-signatures")
+    once = _signed(docs, _rarity(docs)).withColumn(
+        "before", F.lag("key").over(beside.orderBy("key"))).filter(
+            F.col("before").isNull() | (F.col("before") < F.col("key")))
+    shared = store(once.withColumns({
+        "least": F.min("key").over(beside), "most": F.max("key").over(beside),
+        "all": F.bit_xor(F.xxhash64("key")).over(beside)}
+    ).filter(F.col("least") < F.col("most")).select(
+        F.xxhash64("least", "most", "all").alias("signature"), "key", "least"
+    ).groupBy("signature", "key", "least").agg(F.count(F.lit(1)).alias("n")), "shared-signatures")
     texts = store(_texts(docs, shared.select("key")), "candidate-texts")
 
-    first = shared.groupBy(F.col("key").alias("src")).agg(F.min("least").alias("dst")).filter(
-        F.col("src") > F.col("dst"))
+    # The smallest set beside it most often is likely the first of a set's near copies.
+    first = shared.filter(F.col("key") > F.col("least")).groupBy(F.col("key").alias("src"), "least").agg(
+        F.sum("n").alias("n")).groupBy("src").agg(F.max_by("least", F.struct("n", "least")).alias("dst"))
     links = store(_linked(first, texts, percent), "links")
     labels = store(connected_components(shared.select(F.col("key").alias("id")), links), "labels")
 
     # Sets that share a signature but no component yet.
-    labelled = shared.select("signature", "key").distinct().join(
+    labelled = shared.select("signature", "key").join(
         labels.withColumnRenamed("id", "key"), "key")
     divided = labelled.groupBy("signature").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).filter(
             F.col("low") < F.col("high")).select("signature")
-    left = store(labelled.join(divided, "signature"), "open-signatures")
-    other = left.select("signature", F.col("key").alias("dst"), F.col("component").alias("beyond"))
-    second = left.withColumnRenamed("key", "src").join(other, "signature").filter(
-        F.col("component") < F.col("beyond")).select("src", "dst").distinct()
-    links = links.unionByName(_linked(second, texts, percent))
-    labels = connected_components(labels.select("id"), store(links, "links"))
+    left = store(labelled.join(divided, "signature").join(
+        texts.select("key", "size", *PARITY), "key"), "open-signatures")
+    other = left.select("signature", *[
+        F.col(c).alias(f"_{c}") for c in left.columns if c != "signature"])
+    sizes = F.col("size") + F.col("_size")
+    differ = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"_{c}"))) for c in PARITY), F.lit(0))
+    second = left.join(other, "signature").filter(
+        (F.col("component") < F.col("_component"))
+        & (100 * F.least("size", "_size") >= percent * F.greatest("size", "_size"))
+        & ((100 + percent) * differ <= (100 - percent) * sizes)
+    ).select(F.col("key").alias("src"), F.col("_key").alias("dst"), sizes.alias("sizes")).distinct()
+    possible = store(_possible(second, texts, percent), "possible-links")
+
+    # One comparison per set joins most near copies; then those still apart are compared.
+    nearest = possible.groupBy("src").agg(F.min("dst").alias("dst"))
+    links = store(links.unionByName(_linked(nearest, texts, percent)), "links")
+    labels = store(connected_components(labels.select("id"), links), "labels")
+    side = lambda name: labels.select(F.col("id").alias(name), F.col("component").alias(f"{name}_in"))
+    apart = possible.join(side("src"), "src").join(side("dst"), "dst").filter(
+        F.col("src_in") != F.col("dst_in")).select("src", "dst")
+    links = store(links.unionByName(_linked(apart, texts, percent)), "links")
+    labels = connected_components(labels.select("id"), links)
 
     least = rows.filter(F.col("set_key").isNotNull()).groupBy("set_key").agg(
         F.min("doc_id").alias("least")).join(labels, F.col("set_key") == F.col("id"), "left").select(
