@@ -14,6 +14,20 @@ from pyspark.sql import functions as F
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def parse_document(text: Column) -> Column:
+    """A text that is one JSON document as a variant; NULL if it is not, or goes on after it.
+
+    Spark's parser stops behind the first value. So the text is parsed as the first of two
+    array items, and the second, its hash, must be there.
+    """
+    key = F.xxhash64(text)
+    both = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), key.cast("string"), F.lit("]"))),
+        "$", "array<variant>")
+    whole = (F.size(both) == 2) & (F.try_variant_get(F.get(both, F.lit(1)), "$", "bigint") == key)
+    return F.when(whole, F.get(both, F.lit(0)))
+
+
 def json_type(v: Column) -> Column:
     """The JSON type of a variant: string, integer, number, boolean, null, array or object.
 

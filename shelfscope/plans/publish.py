@@ -71,10 +71,12 @@ def report_forms(spark: SparkSession, raw: DataFrame, view: str = "catalog"):
 
 
 def write_report_csv(report: DataFrame, path: str) -> int:
-    """Overwrite ``path`` with the report as headerless CSV; returns the rows written."""
+    """Overwrite ``path`` with the report as headerless CSV, texts as they are, blanks at
+    their ends included; returns the rows written."""
     seen = Observation()
     counted = report.observe(seen, F.count(F.lit(1)).alias("rows"))
-    counted.write.mode("overwrite").option("header", "false").option("escape", '"').csv(path)
+    counted.write.mode("overwrite").csv(
+        path, header=False, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return int(seen.get["rows"])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.dates import utc_day
-from shelfscope.functions.json import json_type
+from shelfscope.functions.json import json_type, parse_document
 from shelfscope.functions.text import normalize_quotes
 from shelfscope.sources.payloads import evaluate_once
 
@@ -115,7 +115,7 @@ NESTED_OBJECTS = ("fullgame", "price_overview", "platforms", "release_date", "de
 
 def json_field_type_profile(payloads: DataFrame) -> DataFrame:
     """(path, json_type, rows) over bodies that hold an object 'data' under their id."""
-    doc = F.try_parse_json(F.col("body"))
+    doc = parse_document(F.col("body"))
     entry = F.try_element_at(F.try_variant_get(doc, "$", "map<string,variant>"),
                              F.col("app_id").cast("string"))
     data = evaluate_once(

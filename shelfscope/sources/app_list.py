@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.functions.json import parse_document
 from shelfscope.plans.current_catalog import latest_per_key
 
 # A member named exactly "appid" whose value is an integral number, in compact JSON. In the
@@ -27,7 +28,7 @@ def extract_app_ids(pages: DataFrame) -> DataFrame:
     document tree is needed, whatever its depth. Quoted ids, nulls and fractions give no
     row; unparsable pages give none. Duplicates stay.
     """
-    compact = F.to_json(F.try_parse_json(F.col("body")))
+    compact = F.to_json(parse_document(F.col("body")))
     found = latest_pages(pages).select(
         "page_id", F.explode(F.regexp_extract_all(compact, F.lit(APPID_MEMBER), 1)).alias("id"))
     return found.select(F.col("id").try_cast("bigint").alias("app_id"), "page_id").filter(

@@ -25,6 +25,7 @@ from shelfscope.functions.json import (
     descriptions_are_strings,
     is_string,
     is_string_array,
+    parse_document,
 )
 from shelfscope.schema import TYPED_COLUMNS
 
@@ -64,7 +65,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """
     struct = ",".join(f"`{m}`:variant" for m in DATA_MEMBERS)
     columns = payloads.columns
-    docs = evaluate_once(payloads, F.try_parse_json(F.col("body")).alias("_doc"))
+    docs = evaluate_once(payloads, parse_document(F.col("body")).alias("_doc"))
     members = F.try_variant_get(F.col("_doc"), "$", "map<string,variant>")
     entry = F.try_element_at(members, F.col("app_id").cast("string"))
     return evaluate_once(

@@ -112,3 +112,12 @@ def test_publish_manifest_and_files(spark, data_dir):
     for (report, form), count in manifest.items():
         other = "NonSQL" if form == "SQL" else "SQL"
         assert manifest[(report, other)] == count
+
+
+def test_report_files_keep_blanks_around_texts(spark, tmp_path):
+    rows = [(" a ", 1), ("a", 2), ('say "a"', 3)]
+    path = f"file://{tmp_path}/report"
+    assert publish.write_report_csv(spark.createDataFrame(rows, "name string, n long"), path) == 3
+    back = spark.read.csv(path, schema="name string, n long", escape='"',
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
