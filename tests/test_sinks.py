@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.jobs.current import typed_rows
 from shelfscope.plans import legacy_reports as R
 from shelfscope.plans.current_catalog import current_catalog
-from shelfscope.plans.publish import ReportRefresh, publish_reports
+from shelfscope.plans.publish import ReportRefresh, publish_reports, write_report_csv
 from shelfscope.schema import TYPED_COLUMNS, TYPED_SCHEMA
 from shelfscope.session import shared_dir
 from shelfscope.sources.keyed_table import KeyedTable
@@ -117,7 +117,7 @@ def test_publish_manifest_and_files(spark, data_dir):
 def test_report_files_keep_blanks_around_texts(spark, tmp_path):
     rows = [(" a ", 1), ("a", 2), ('say "a"', 3)]
     path = f"file://{tmp_path}/report"
-    assert publish.write_report_csv(spark.createDataFrame(rows, "name string, n long"), path) == 3
+    assert write_report_csv(spark.createDataFrame(rows, "name string, n long"), path) == 3
     back = spark.read.csv(path, schema="name string, n long", escape='"',
                           ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     assert sorted(map(tuple, back.collect())) == sorted(rows)
