@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.plans import current_catalog as C
+from shelfscope.session import fresh_dir
 from shelfscope.sources import payloads as P
 from shelfscope.sources.tables import payloads
 
@@ -27,11 +28,13 @@ def current_rows(spark: SparkSession, root: str, *columns: str) -> DataFrame:
 
 
 def build_typed_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return P.typed_catalog(payloads(spark, root))
+    """The typed catalog as written beside the quarantine of rejected responses."""
+    return P.write_validated(payloads(spark, root), fresh_dir(spark, "typed-catalog"))[0]
 
 
 def quarantine_rejected_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return P.quarantine(payloads(spark, root))
+    """The rejected responses as written beside the typed catalog."""
+    return P.write_validated(payloads(spark, root), fresh_dir(spark, "typed-catalog"))[1]
 
 
 def upsert_current_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -50,6 +53,10 @@ def supported_language_counts(spark: SparkSession, root: str) -> DataFrame:
     return C.supported_language_counts(current_rows(spark, root, "supported_languages"))
 
 
+def language_support_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return C.language_support_by_type(current_rows(spark, root, "product_type", "supported_languages"))
+
+
 def dlc_counts_per_base_game(spark: SparkSession, root: str) -> DataFrame:
     return C.dlc_counts_per_base_game(current_rows(spark, root, "dlc"))
 

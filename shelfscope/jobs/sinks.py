@@ -18,8 +18,7 @@ from shelfscope.plans import ingest as I
 from shelfscope.plans.current_catalog import current_columns
 from shelfscope.plans.publish import ReportRefresh, publish_reports
 from shelfscope.schema import FIELD_NAMES, TYPED_COLUMNS
-from shelfscope.session import fresh_dir
-from shelfscope.sources import payloads as P
+from shelfscope.session import fresh_dir, store
 from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.sources.snapshots import (
     encode_snapshot_rows,
@@ -68,29 +67,36 @@ def publish_all_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def current_catalog_reports(spark: SparkSession, root: str) -> DataFrame:
     """The fourteen reports over the current catalog, encoded as snapshot lines."""
-    encoded = encode_snapshot_rows(current_rows(spark, root))
+    encoded = encode_snapshot_rows(current_rows(
+        spark, root, *TYPED_COLUMNS[2:], "release_date_text"))
     return publish_reports(spark, encoded, fresh_dir(spark, "current-reports"))
 
 
 def incremental_report_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Keep per-day partials for every snapshot day and derive the report manifest."""
+    """Add the snapshot days one after the other and derive the report manifest."""
     refresh = ReportRefresh(spark, fresh_dir(spark, "report-partials"))
-    refresh.refresh(daily_catalog(spark, root))
+    catalog = daily_catalog(spark, root)
+    days = catalog.select("snapshot_date").distinct().orderBy("snapshot_date").collect()
+    for row in days:
+        refresh.refresh(catalog, [row["snapshot_date"]])
     return refresh.manifest()
 
 
 def ingest_daily_batch(spark: SparkSession, root: str, day: dt.date | None = None,
-                       n: int = I.DEFAULT_BATCH) -> DataFrame:
-    """Ingest the day after the newest legacy snapshot."""
+                       n: int = I.DEFAULT_BATCH, folder: str | None = None) -> DataFrame:
+    """Ingest ``day``, by default the one after the newest legacy snapshot.
+
+    Pass the ``folder`` of earlier runs to go on from their snapshots.
+    """
     catalog = daily_catalog(spark, root)
     if day is None:
         day = catalog.agg(F.max("snapshot_date")).first()[0] + dt.timedelta(days=1)
     return I.ingest_daily_batch(spark, extract_app_ids(spark, root), catalog,
-                                payloads(spark, root), fresh_dir(spark, "ingest"), day, n)
+                                payloads(spark, root), folder or fresh_dir(spark, "ingest"), day, n)
 
 
-def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
-    """Write the rejected responses as a table and read it back."""
-    folder = fresh_dir(spark, "quarantine")
-    P.quarantine(payloads(spark, root)).write.parquet(folder)
-    return spark.read.parquet(folder)
+def ingest_until_caught_up(spark: SparkSession, root: str, n: int = I.DEFAULT_BATCH) -> DataFrame:
+    """Work through the whole id list in daily runs, from an empty snapshot folder."""
+    listed = store(extract_app_ids(spark, root), "listed-ids")
+    return I.ingest_until_caught_up(spark, listed, payloads(spark, root), fresh_dir(spark, "catch-up"),
+                                    first_fetch_day(spark, root), n)

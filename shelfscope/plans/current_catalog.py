@@ -64,20 +64,30 @@ def developer_product_counts(current: DataFrame) -> DataFrame:
 AUDIO_FOOTNOTE = "languages with full audio support"
 
 
-def supported_language_counts(current: DataFrame) -> DataFrame:
-    """(language, products, audio_products) from the HTML language lists."""
+def language_items(current: DataFrame, *keep: str) -> DataFrame:
+    """(app_id, ``keep`` ..., language, audio): the items of the HTML language lists."""
     text = strip_html(F.col("supported_languages"))
     cut = F.when(F.instr(text, AUDIO_FOOTNOTE) > 0,
                  F.substring(text, F.lit(1), F.instr(text, AUDIO_FOOTNOTE) - F.lit(1))
                  ).otherwise(text)
     items = current.filter(F.col("supported_languages").isNotNull()).select(
-        "app_id", F.explode(F.split(cut, ",", -1)).alias("raw"))
-    items = items.select(
-        "app_id",
+        "app_id", *keep, F.explode(F.split(cut, ",", -1)).alias("raw"))
+    return items.select(
+        "app_id", *keep,
         F.regexp_replace(F.trim(F.col("raw")), r"\*+$", "").alias("language"),
         F.trim(F.col("raw")).endswith("*").alias("audio"),
     ).filter(F.col("language") != "")
-    per_app = items.groupBy("language", "app_id").agg(F.max("audio").alias("audio"))
+
+
+def language_support_by_type(current: DataFrame) -> DataFrame:
+    """(product_type, language, products)."""
+    return language_items(current, "product_type").groupBy("product_type", "language").agg(
+        F.count_distinct("app_id").alias("products"))
+
+
+def supported_language_counts(current: DataFrame) -> DataFrame:
+    """(language, products, audio_products)."""
+    per_app = language_items(current).groupBy("language", "app_id").agg(F.max("audio").alias("audio"))
     return per_app.groupBy("language").agg(
         F.count(F.lit(1)).alias("products"),
         F.count_if(F.col("audio")).alias("audio_products"),

@@ -95,6 +95,17 @@ def batch_outcomes(batch: DataFrame, payloads: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).withColumn("accepted", reason.isNull())
 
 
+def ingested_ids(spark: SparkSession, catalog: DataFrame, snapshots: str) -> DataFrame:
+    """Ids of the catalog and of the snapshots that earlier runs committed."""
+    from shelfscope.sources import fs
+    from shelfscope.sources.snapshots import read_snapshots
+
+    ids = catalog.select("app_id")
+    if any(name.startswith("snapshot_date=") for name in fs.subfolders(spark, snapshots)):
+        ids = ids.unionByName(read_snapshots(spark, snapshots).select("app_id"))
+    return ids
+
+
 def ingest_daily_batch(spark: SparkSession, listed: DataFrame, catalog: DataFrame,
                        payloads: DataFrame, folder: str, day: dt.date,
                        n: int = DEFAULT_BATCH) -> DataFrame:
@@ -103,17 +114,17 @@ def ingest_daily_batch(spark: SparkSession, listed: DataFrame, catalog: DataFram
     Layout under ``folder``: ``snapshots/`` (CSV snapshot per day), ``quarantine/`` and
     ``outcomes/`` (parquet, one ``day=`` partition each). Quarantine and outcomes are
     written first and the snapshot last: its committed write is what marks the day done.
-    A day already done is not run again; its recorded outcomes are returned.
+    A day already done is not run again; its recorded outcomes are returned. The next day
+    goes on after the greatest id in ``catalog`` and in the snapshots under ``folder``.
     """
-    from shelfscope.sources import fs
-    from shelfscope.sources.snapshots import encode_snapshot_rows, write_snapshot_once
+    from shelfscope.sources.snapshots import (
+        day_committed, encode_snapshot_rows, write_snapshot_once)
 
     root = folder.rstrip("/")
     snapshots, part = f"{root}/snapshots", f"day={day.isoformat()}"
     outcomes_dir, quarantine_dir = f"{root}/outcomes/{part}", f"{root}/quarantine/{part}"
-    done = fs.committed(spark, f"{snapshots}/snapshot_date={day.isoformat()}")
-    if not done:
-        batch = next_fetch_batch(listed, catalog, n)
+    if not day_committed(spark, snapshots, day):
+        batch = next_fetch_batch(listed, ingested_ids(spark, catalog, snapshots), n)
         result = batch_outcomes(batch, payloads).persist()
         try:
             result.filter(~F.col("accepted")).select(
@@ -130,3 +141,26 @@ def ingest_daily_batch(spark: SparkSession, listed: DataFrame, catalog: DataFram
     if outcomes.filter(F.col("accepted")).limit(1).count() == 0:
         log.warning("ingest of %s accepted no entry; the cursor does not move", day)
     return outcomes.select("app_id", "batch_index", "accepted", "reason")
+
+
+def ingest_until_caught_up(spark: SparkSession, listed: DataFrame, payloads: DataFrame, folder: str,
+                           first_day: dt.date, n: int = DEFAULT_BATCH) -> DataFrame:
+    """Ingest day after day until no id is pending or a day accepts nothing.
+
+    Each run takes its cursor from the snapshots of the runs before it. Returns one row per
+    run: (run, cursor, pending, batch_size, accepted, rejected).
+    """
+    runs, nothing = [], listed.select("app_id").limit(0)
+    while True:
+        cursor = resume_cursor(ingested_ids(spark, nothing, f"{folder}/snapshots")).first()[0]
+        pending = listed.filter(F.col("app_id") > cursor).count()
+        if not pending:
+            break
+        day = first_day + dt.timedelta(days=len(runs))
+        size, accepted = ingest_daily_batch(spark, listed, nothing, payloads, folder, day, n).agg(
+            F.count(F.lit(1)), F.count_if("accepted")).first()
+        runs.append((len(runs) + 1, cursor, pending, size, accepted, size - accepted))
+        if not accepted:
+            break
+    return spark.createDataFrame(runs, "run int, cursor bigint, pending bigint, batch_size bigint, "
+                                       "accepted bigint, rejected bigint")

@@ -1,17 +1,18 @@
 """Models trained on the current catalog with Spark ML.
 
 Both models hold out a fifth of the apps (chosen by a hash of app_id, so the split is
-stable across runs and machines) and report their held-out quality next to a baseline.
+stable across runs and machines): the tagger predicts their genres, the price model reports
+its quality on them next to a baseline.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
-    CountVectorizer,
     HashingTF,
-    IDF,
     OneHotEncoder,
     RegexTokenizer,
     StopWordsRemover,
@@ -26,10 +27,11 @@ from pyspark.sql import functions as F
 from shelfscope.functions.prices import price_value
 from shelfscope.functions.text import strip_html
 from shelfscope.plans.current_catalog import AUDIO_FOOTNOTE
+from shelfscope.session import store
 
 HOLD_OUT = 5          # one app in five is held out
-TOP_GENRES = 10       # genres the tagger learns
 TEXT_FEATURES = 1 << 16
+TAG_FEATURES = 256
 
 
 def held_out(col="app_id"):
@@ -43,50 +45,28 @@ def _text(current: DataFrame) -> DataFrame:
 
 
 def genre_tagger(current: DataFrame) -> DataFrame:
-    """Train one naive-Bayes tagger per common genre on name and descriptions.
+    """(app_id, genres, predicted_genres) of the held-out products.
 
-    Returns held-out quality per genre: support, predicted, precision, recall, f1 and the
-    accuracy of always answering 'no' for comparison.
+    One naive-Bayes model over all genres learns from names and descriptions; a product
+    with several genres is an example of each. A genre is predicted when the text makes it
+    likelier than it is among all products.
     """
-    docs = _text(current).cache()
-    train, test = docs.filter(~held_out()), docs.filter(held_out())
-    features = Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
+    docs = store(_text(current), "tagger-text")
+    terms = Pipeline(stages=[
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", minTokenLength=1),
         StopWordsRemover(inputCol="words", outputCol="terms"),
-        HashingTF(inputCol="terms", outputCol="tf", numFeatures=TEXT_FEATURES),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-    ]).fit(train)
-    train_f = features.transform(train).select("app_id", "genres", "features").cache()
-    test_f = features.transform(test).select("app_id", "genres", "features").cache()
-    common = (train.select(F.explode("genres").alias("g")).groupBy("g").count()
-              .orderBy(F.desc("count"), "g").limit(TOP_GENRES))
-    n_train = train_f.count()
-    genres = [(r["g"], r["count"] / n_train) for r in common.collect()]
-    results = None
-    for g, prior in genres:
-        label = F.array_contains("genres", g).cast("double")
-        # Predict the genre when its posterior beats its prior, not 1/2: rare genres would
-        # otherwise never be predicted.
-        model = NaiveBayes(modelType="multinomial", smoothing=1.0,
-                           thresholds=[1.0 - prior, prior]).fit(train_f.withColumn("label", label))
-        pred = model.transform(test_f.withColumn("label", label))
-        stats = pred.agg(
-            F.sum("label").alias("support"),
-            F.sum("prediction").alias("predicted"),
-            F.sum(F.col("label") * F.col("prediction")).alias("hits"),
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.when(F.col("label") == F.col("prediction"), 1).otherwise(0)).alias("right"),
-        ).select(
-            F.lit(g).alias("genre"), F.col("support").cast("bigint"),
-            F.col("predicted").cast("bigint"),
-            F.try_divide(F.col("hits"), F.col("predicted")).alias("precision"),
-            F.try_divide(F.col("hits"), F.col("support")).alias("recall"),
-            (F.col("right") / F.col("n")).alias("accuracy"),
-            ((F.col("n") - F.col("support")) / F.col("n")).alias("baseline_accuracy"),
-        ).withColumn("f1", F.try_divide(2 * F.col("precision") * F.col("recall"),
-                                        F.col("precision") + F.col("recall")))
-        results = stats if results is None else results.unionByName(stats)
-    return results
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=TEXT_FEATURES),
+    ]).fit(docs).transform(docs).select("app_id", "genres", "features")
+    examples = terms.filter(~held_out()).select("features", F.explode("genres").alias("genre")).filter(
+        F.col("genre").isNotNull())
+    tags, bayes = Pipeline(stages=[
+        StringIndexer(inputCol="genre", outputCol="label"), NaiveBayes(smoothing=1.0)]).fit(examples).stages
+    names = F.array(*map(F.lit, tags.labels))
+    usual = F.array(*[F.lit(math.exp(p)) for p in bayes.pi.toArray()])
+    found = F.zip_with(names, F.zip_with(vector_to_array("probability"), usual, lambda p, q: p > q),
+                       lambda name, likely: F.when(likely, name))
+    return bayes.transform(terms.filter(held_out())).select(
+        "app_id", "genres", F.array_compact(found).alias("predicted_genres"))
 
 
 def _languages(current: DataFrame):
@@ -113,9 +93,9 @@ def price_estimator(current: DataFrame) -> DataFrame:
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="product_type", outputCol="type_ix", handleInvalid="keep"),
         OneHotEncoder(inputCol="type_ix", outputCol="type_vec"),
-        CountVectorizer(inputCol="genres", outputCol="genre_vec", binary=True, minDF=2),
-        CountVectorizer(inputCol="categories", outputCol="category_vec", binary=True, minDF=2),
-        CountVectorizer(inputCol="languages", outputCol="language_vec", binary=True, minDF=2),
+        HashingTF(inputCol="genres", outputCol="genre_vec", binary=True, numFeatures=TAG_FEATURES),
+        HashingTF(inputCol="categories", outputCol="category_vec", binary=True, numFeatures=TAG_FEATURES),
+        HashingTF(inputCol="languages", outputCol="language_vec", binary=True, numFeatures=TAG_FEATURES),
         VectorAssembler(inputCols=["type_vec", "genre_vec", "category_vec", "language_vec",
                                    "windows_compatible", "mac_compatible", "linux_compatible"],
                         outputCol="features"),

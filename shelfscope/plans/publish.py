@@ -31,7 +31,6 @@ from shelfscope.operators.aggregates import (
 )
 from shelfscope.plans import legacy_reports as R
 from shelfscope.schema import REPORT_COLUMNS
-from shelfscope.sources import fs
 
 # Output folder of each report, with the report it publishes.
 REPORTS: tuple[tuple[str, str], ...] = (
@@ -105,46 +104,35 @@ def publish_reports(spark: SparkSession, raw: DataFrame, out: str,
 # ---------------------------------------------------------------------------------------
 # Incremental refresh from per-day partials.
 
-_PARTIAL_SCHEMA = ("report", "k1", "k2", "k3", "price", "n")
-
-
 def _partials(raw: DataFrame) -> DataFrame:
     """Per-day partial results of every report, in one long table.
 
     ``report`` names the partial, ``k1..k3`` hold the group key as text, ``price`` holds a
-    price value for the frequency partials and ``n`` the row count.
+    price value for the frequency partials and ``n`` the row count. Every row is read once and
+    gives all its keys, which are counted together.
     """
-    day = F.col("snapshot_date")
-    none = F.lit(None).cast("string")
-    no_price = F.lit(None).cast("decimal(18,2)")
-
-    def counted(name, keys, price=no_price, source=raw):
-        ks = list(keys) + [none] * (3 - len(keys))
-        return source.groupBy(day, *[k.alias(f"k{i + 1}") for i, k in enumerate(ks)],
-                              price.alias("price")).agg(F.count(F.lit(1)).alias("n")
-                                                        ).withColumn("report", F.lit(name))
-
-    parts = [
-        counted("controller_support", [F.col("controller_support")]),
-        counted("drm", [F.col("drm")]),
-        counted("release_date", [parse_release_date(F.col("release_date")).cast("string")]),
-        counted("price", [], parse_price(F.col("price"))),
-        counted("product_type", [F.col("product_type")]),
-        counted("os", [F.col("windows_compatible"), F.col("mac_compatible"),
-                       F.col("linux_compatible")]),
-    ]
-    for column in ("categories", "genres"):
-        tags = raw.select("snapshot_date", "price",
-                          F.explode(tag_array(F.col(column), True)).alias("tag"))
-        parts.append(counted(f"{column}_count", [F.col("tag")], source=tags))
-        listed = R.GENRES if column == "genres" else R.CATEGORIES
-        priced = tags.filter(F.col("tag").isin(list(listed)))
-        parts.append(counted(f"{column}_price", [F.col("tag")], parse_price(F.col("price")),
-                             source=priced))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("snapshot_date", *_PARTIAL_SCHEMA)
+    def key(name, *keys, price=None):
+        texts = [*keys, *[F.lit(None)] * (3 - len(keys))]
+        return F.struct(
+            F.lit(name).alias("report"), *[k.cast("string").alias(f"k{i}") for i, k in enumerate(texts, 1)],
+            (F.lit(None) if price is None else price).cast("decimal(18,2)").alias("price"))
+
+    price = F.col("_price")
+    keys = [F.array(
+        key("controller_support", F.col("controller_support")),
+        key("drm", F.col("drm")),
+        key("release_date", parse_release_date(F.col("release_date"))),
+        key("price", price=price),
+        key("product_type", F.col("product_type")),
+        key("os", F.col("windows_compatible"), F.col("mac_compatible"), F.col("linux_compatible")))]
+    for column, listed in (("categories", R.CATEGORIES), ("genres", R.GENRES)):
+        tags = F.coalesce(tag_array(F.col(column), True), F.array().cast("array<string>"))
+        keys.append(F.transform(tags, lambda t: key(f"{column}_count", t)))
+        keys.append(F.transform(F.filter(tags, lambda t: t.isin(list(listed))),
+                                lambda t: key(f"{column}_price", t, price=price)))
+    return raw.withColumn("_price", parse_price(F.col("price"))).select(
+        "snapshot_date", F.inline(F.concat(*keys))).groupBy(
+            "snapshot_date", "report", "k1", "k2", "k3", "price").agg(F.count(F.lit(1)).alias("n"))
 
 
 # The partial each report is derived from.
@@ -171,7 +159,9 @@ class ReportRefresh:
         Each day's partials replace only that day's partition, so rerunning a day changes
         nothing and days may be refreshed in any order.
         """
-        rows = raw if days is None else raw.filter(F.col("snapshot_date").isin(days))
+        day = F.col("snapshot_date")
+        rows = raw if days is None else raw.filter(
+            day.isin([d for d in days if d]) | (day.isNull() & F.lit(None in days)))
         (_partials(rows).write.partitionBy("snapshot_date").mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.state))
 
@@ -244,8 +234,3 @@ class ReportRefresh:
             n = tags_ if partial.endswith("_price") else groups_
             rows += [(folder, "SQL", n), (folder, "NonSQL", n)]
         return self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
-
-    def done_days(self) -> list[dt.date]:
-        names = fs.subfolders(self.spark, self.state)
-        return sorted(dt.date.fromisoformat(n.split("=", 1)[1]) for n in names
-                      if n.startswith("snapshot_date="))

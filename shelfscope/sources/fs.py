@@ -24,6 +24,13 @@ def committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; ``target`` must not exist."""
+    p, fs = _path(spark, source)
+    if not fs.rename(p, _path(spark, target)[0]):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly inside ``folder`` (empty when it does not exist)."""
     p, fs = _path(spark, folder)

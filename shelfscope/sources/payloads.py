@@ -168,6 +168,22 @@ def quarantine(payloads: DataFrame) -> DataFrame:
     )
 
 
+def write_validated(payloads: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write every response to the typed catalog or to the quarantine; returns both tables.
+
+    Both are partitions of one write, so a body is parsed once and no response is lost
+    between them.
+    """
+    rows = classify_payloads(payloads).select(
+        F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("verdict"),
+        "app_id", "fetched_at", "http_status", "reason", *typed_fields(F.col("data"))
+    ).select(*TYPED_COLUMNS, "http_status", "reason", "verdict")
+    rows.write.partitionBy("verdict").parquet(folder)
+    back = payloads.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (back.filter("verdict = 'accepted'").select(*TYPED_COLUMNS),
+            back.filter("verdict = 'rejected'").select("app_id", "fetched_at", "http_status", "reason"))
+
+
 def outcome(payloads: DataFrame) -> DataFrame:
     """Each response with ``outcome``: 'accepted' or its rejection reason."""
     return classify_payloads(payloads).withColumn(

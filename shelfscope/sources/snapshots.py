@@ -8,6 +8,7 @@ every value survives the round trip; reading back uses the fixed 27-column schem
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,20 +76,25 @@ def day_folder(folder: str, day: dt.date) -> str:
     return f"{folder.rstrip('/')}/snapshot_date={day.isoformat()}"
 
 
+def day_committed(spark: SparkSession, folder: str, day: dt.date) -> bool:
+    return fs.exists(spark, day_folder(folder, day))
+
+
 def write_snapshot_once(spark: SparkSession, encoded_day: DataFrame, folder: str,
                         day: dt.date) -> bool:
     """Write one day's snapshot unless that day is already committed.
 
-    The day's folder only counts as done once its write committed (``_SUCCESS``); an
-    interrupted write leaves no marker and is redone from scratch with ``overwrite``, so a
-    day is never appended twice. An empty day is committed as an empty snapshot.
-    Returns whether anything was written.
+    The day is written under a hidden name and gets its own once it is complete, as days do
+    that :func:`write_snapshots` commits. So a day's folder that exists is whole, and an
+    interrupted write is redone from scratch. An empty day is committed as an empty
+    snapshot. Returns whether anything was written.
     """
-    target = day_folder(folder, day)
-    if fs.committed(spark, target):
+    if day_committed(spark, folder, day):
         return False
+    staged = f"{folder.rstrip('/')}/.staged-{uuid.uuid4().hex}"
     rows = encoded_day.filter(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
+    rows.write.options(**CSV_OPTIONS).csv(staged)
+    fs.move(spark, staged, day_folder(folder, day))
     return True
 
 

@@ -15,9 +15,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def payloads(spark: SparkSession, root: str) -> DataFrame:
     """Product-detail responses: app_id, fetched_at, http_status, body.
 
-    Spread over all cores, since every consumer parses the bodies.
+    Parsing the bodies is most of the work on them. Where files hold too few row groups to
+    keep a cluster busy, set ``shelfscope.payloads.partitions`` to deal the responses out anew.
     """
-    return spread(read_table(spark, root, "payloads"))
+    rows = read_table(spark, root, "payloads")
+    partitions = spark.conf.get("shelfscope.payloads.partitions", None)
+    return rows.repartition(int(partitions)) if partitions else rows
 
 
 def daily_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -33,16 +36,3 @@ def app_list_pages(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     """A listing of the snapshot folder: path, modified_at, length."""
     return read_table(spark, root, "snapshot_files")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it arrives in fewer splits than there are cores.
-
-    CPU-heavy work (parsing JSON bodies) should not run in one task because a file holds a
-    single row group. Large inputs already arrive in many splits and are left untouched,
-    so this adds no shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfscope.schema import TYPED_COLUMNS
 from shelfscope.sources import fs
 from shelfscope.sources.payloads import classify_payloads, flatten_accepted
-from shelfscope.sources.tables import spread
 
 
 def payload_stream(spark: SparkSession, path: str, schema,
@@ -30,7 +29,7 @@ def payload_stream(spark: SparkSession, path: str, schema,
 
 def _write_batch(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_payloads(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = classify_payloads(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             flatten_accepted(classified).select(*TYPED_COLUMNS).write.mode("overwrite").parquet(
                 f"{out}/typed/batch_id={batch_id}")
