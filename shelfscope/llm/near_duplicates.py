@@ -36,7 +36,7 @@ COUNTED = 1 << 16
 SMALL = 64  # sets below this size have a part for every shingle
 BAND = 4  # each further band reaches to this times its lower edge
 FILTER_BITS = 1 << 23
-PROFILE = 256
+PROFILE = 4096
 PARITY = [f"parity{k}" for k in range(8)]
 
 
@@ -118,9 +118,9 @@ def _signed(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
 
 
 def profile(own: np.ndarray) -> bytes:
-    """How many shingles of a set fall into each of PROFILE classes, one byte each."""
-    return np.minimum(np.bincount((own >> np.uint64(7)).astype(np.int64) % PROFILE,
-                                  minlength=PROFILE), 255).astype(np.uint8).tobytes()
+    """Whether the number of shingles is odd, one bit for each of PROFILE classes."""
+    odd = np.bincount((own >> np.uint64(7)).astype(np.int64) % PROFILE, minlength=PROFILE) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
 def parity(own: np.ndarray) -> np.ndarray:
@@ -169,22 +169,27 @@ def _texts(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _possible(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The (src, dst, sizes) pairs that profiles do not rule out; ``sizes`` is the sum of both.
+    """(src, dst, differ) of the (src, dst) pairs that profiles do not rule out.
 
-    Sets differ in at least as many shingles as their profiles do, so no link is lost.
+    Sets differ in at least as many shingles as their profiles do in bits, which is
+    ``differ``, so no link is lost.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(
-                -1, PROFILE).astype(np.int16) for c in ("profile", "_profile"))
-            differ = np.abs(left - right).sum(axis=1, dtype=np.int64)
-            most = (100 - percent) * batch["sizes"].to_numpy()
-            yield batch.select(["src", "dst"]).filter(pa.array((100 + percent) * differ <= most))
-
-    own = texts.select(F.col("key").alias("src"), "profile")
-    other = texts.select(F.col("key").alias("dst"), F.col("profile").alias("_profile"))
+            left, right = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(
+                -1, PROFILE // 64) for c in ("profile", "_profile"))
+            differ = np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)
+            most = (100 - percent) * (batch["size"].to_numpy() + batch["_size"].to_numpy())
+            yield pa.RecordBatch.from_arrays(
+                [batch["src"], batch["dst"], pa.array(differ)], ["src", "dst", "differ"]
+            ).filter(pa.array((100 + percent) * differ <= most))
+
+    own = texts.select(F.col("key").alias("src"), "size", "profile")
+    other = texts.select(
+        F.col("key").alias("dst"), F.col("size").alias("_size"), F.col("profile").alias("_profile"))
     return pairs.join(own, "src").join(other, "dst").select(
-        "src", "dst", "sizes", "profile", "_profile").mapInArrow(compare, "src long, dst long")
+        "src", "dst", "size", "_size", "profile", "_profile").mapInArrow(
+            compare, "src long, dst long, differ long")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -248,7 +253,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     # The smallest set beside it most often is likely the first of a set's near copies.
     first = shared.filter(F.col("key") > F.col("least")).groupBy(F.col("key").alias("src"), "least").agg(
         F.sum("n").alias("n")).groupBy("src").agg(F.max_by("least", F.struct("n", "least")).alias("dst"))
-    links = store(_linked(first, texts, percent), "links")
+    links = store(_linked(_possible(first, texts, percent), texts, percent), "links")
     labels = store(connected_components(shared.select(F.col("key").alias("id")), links), "labels")
 
     # Sets that share a signature but no component yet.
@@ -267,11 +272,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         (F.col("component") < F.col("_component"))
         & (100 * F.least("size", "_size") >= percent * F.greatest("size", "_size"))
         & ((100 + percent) * differ <= (100 - percent) * sizes)
-    ).select(F.col("key").alias("src"), F.col("_key").alias("dst"), sizes.alias("sizes")).distinct()
+    ).select(F.col("key").alias("src"), F.col("_key").alias("dst")).distinct()
     possible = store(_possible(second, texts, percent), "possible-links")
 
-    # One comparison per set joins most near copies; then those still apart are compared.
-    nearest = possible.groupBy("src").agg(F.min("dst").alias("dst"))
+    # Comparing each set with the likeliest other joins most near copies; then those still
+    # apart are compared.
+    nearest = possible.groupBy("src").agg(F.min_by("dst", F.struct("differ", "dst")).alias("dst"))
     links = store(links.unionByName(_linked(nearest, texts, percent)), "links")
     labels = store(connected_components(labels.select("id"), links), "labels")
     side = lambda name: labels.select(F.col("id").alias(name), F.col("component").alias(f"{name}_in"))
