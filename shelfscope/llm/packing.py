@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.tokens import TextEncoder
+from shelfscope.llm.tokens import shared_encoder
 from shelfscope.llm.words import by_size
 from shelfscope.session import ship_package, store
 
@@ -44,7 +44,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int,
     schema = "uid long, doc_id long, piece int, start long, length long, ids_crc32 long"
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, uid = TextEncoder(tokenizer), TaskContext.get().partitionId() << 40
+        encode, uid = shared_encoder(tokenizer), TaskContext.get().partitionId() << 40
         for batch in (p for b in batches for p in by_size(b, "text")):
             ids, first = encode(batch["text"])
             rows = []
