@@ -43,7 +43,7 @@ def tell_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the adaptive quality rules."""
     whole = docs.select(F.struct("*").alias("_row"), "text", "lang", "source")
-    measured = quality_rules.measure(whole)
+    measured = store(quality_rules.measure(whole).drop("text"), "measured")
     limits = store(quality_rules.thresholds(measured), "quality-limits")
     return quality_rules.judge(measured, limits).filter("kept").select("_row.*")
 
