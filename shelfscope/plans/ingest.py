@@ -7,9 +7,14 @@ whole; everything else is a filter or a partial aggregate over the full id list.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import datetime as dt
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Ids fetched per day.
 DEFAULT_BATCH = 12000
 
@@ -67,13 +72,6 @@ def batch_positions(batch: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # One day's resumable ingest.
 
-import datetime as dt  # noqa: E402
-import logging  # noqa: E402
-
-from pyspark.sql import SparkSession  # noqa: E402
-
-log = logging.getLogger(__name__)
-
 
 def batch_outcomes(batch: DataFrame, payloads: DataFrame) -> DataFrame:
     """Each batch entry joined to its latest response, classified and flattened.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.dates import utc_day
@@ -150,3 +150,34 @@ def legacy_vs_current_diff(raw: DataFrame, current: DataFrame) -> DataFrame:
         .otherwise(F.lit("changed"))
     )
     return joined.select("app_id", status.alias("status"))
+
+
+# The store's request ceilings: period, its seconds, most requests in it.
+REQUEST_CEILINGS = (("minute", 60, 120), ("hour", 3_600, 2_400), ("day", 86_400, 14_400))
+
+
+def peak_request_rates(requests: DataFrame) -> DataFrame:
+    """(fetch_day, period, ceiling, peak, exceeded): each day's busiest sliding periods.
+
+    A period ends with a request and may reach back into the day before. So each day is
+    counted with the one before it, apart from other days. Requests are summed per instant
+    first, and equal rows are one request.
+    """
+    once = requests.filter(F.col("fetched_at").isNotNull()).select(
+        "app_id", "fetched_at", "http_status", F.sha2("body", 256).alias("body")).distinct()
+    instants = once.groupBy("fetched_at").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "own_day", utc_day(F.col("fetched_at")))
+    days = instants.select(
+        "own_day", F.unix_micros("fetched_at").alias("at"), "n",
+        F.explode(F.array("own_day", F.date_add("own_day", 1))).alias("fetch_day"))
+
+    def load(seconds: int) -> Column:
+        period = Window.partitionBy("fetch_day").orderBy("at").rangeBetween(1 - seconds * 1_000_000, 0)
+        return F.sum("n").over(period)
+
+    loads = days.select("fetch_day", "own_day", *[load(s).alias(p) for p, s, _ in REQUEST_CEILINGS])
+    peaks = loads.filter(F.col("own_day") == F.col("fetch_day")).groupBy("fetch_day").agg(
+        F.array(*[F.struct(F.lit(p).alias("period"), F.lit(c).alias("ceiling"), F.max(p).alias("peak"))
+                  for p, _, c in REQUEST_CEILINGS]).alias("peaks"))
+    return peaks.select("fetch_day", F.inline("peaks")).withColumn(
+        "exceeded", F.col("peak") > F.col("ceiling"))

@@ -31,9 +31,21 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    p, fs = _path(spark, folder)
+    fs.mkdirs(p)
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly inside ``folder`` (empty when it does not exist)."""
     p, fs = _path(spark, folder)
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def files(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the visible files directly inside ``folder``."""
+    p, fs = _path(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+    return sorted(n for n in names if n[0] not in "._")

@@ -3,6 +3,8 @@
 A snapshot day is a folder ``<dir>/snapshot_date=<yyyy-MM-dd>`` of CSV part files, each
 with a header line. Values are quoted when they hold a comma, quote or line break, so
 every value survives the round trip; reading back uses the fixed 27-column schema.
+
+Older snapshots lie in one flat folder, a file per day, and have their day in the file name.
 """
 
 from __future__ import annotations
@@ -107,3 +109,19 @@ def read_snapshot_day(spark: SparkSession, folder: str, day: dt.date) -> DataFra
     """One day's snapshot read back, with its ``snapshot_date``."""
     rows = spark.read.schema(RAW_SCHEMA).options(**READ_OPTIONS).csv(day_folder(folder, day))
     return rows.withColumn("snapshot_date", F.lit(day))
+
+
+# A day's file in a flat folder; other files are no snapshots.
+DATED_FILE = r"^snapshot_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$"
+
+
+def read_dated_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All records of a flat folder of dated files, with the day from the file's name.
+
+    Files without a real calendar date in their name give no rows. Empty values are NULL.
+    """
+    rows = spark.read.schema(RAW_SCHEMA).options(**READ_OPTIONS).csv(folder)
+    day = F.try_to_date(F.nullif(F.regexp_extract("_metadata.file_name", DATED_FILE, 1), F.lit("")),
+                        "yyyy-MM-dd")
+    return rows.select(day.alias("snapshot_date"), *RAW_SCHEMA.names).filter(
+        F.col("snapshot_date").isNotNull())
