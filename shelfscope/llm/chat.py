@@ -160,7 +160,7 @@ def windows(rows: DataFrame, budget: Budget = Budget()) -> DataFrame:
 
 def read_turns(text: Column) -> Column:
     """The (role, text) turns of a formatted window, read back from the template."""
-    group = lambda whole, k: F.regexp_extract(whole, "^" + PARSED + "$", k)
+    group = lambda whole, k: F.regexp_extract(whole, "^" + PARSED + "$", k)
     known = list(MARKS)
 
     def turn(whole: Column) -> Column:

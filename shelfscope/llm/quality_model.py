@@ -183,7 +183,7 @@ def fit(rows: np.ndarray, labels: np.ndarray, hidden: int = 32, epochs: int = 60
                 p -= 0.003 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
     if len(held):
         raw = net.logits(rows[held])
-        loss = lambda t: np.logaddexp(0, np.where(labels[held] > 0, -raw, raw) / t).mean()
+        loss = lambda t: np.logaddexp(0, np.where(labels[held] > 0, -raw, raw) / t).mean()
         net.temperature = float(min(np.geomspace(0.25, 8, 41), key=loss))
     return net
 

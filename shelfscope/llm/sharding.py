@@ -140,7 +140,7 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     keyed = store(docs.select(
         "doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("item")), "sizes")
-    by_item = lambda df: df.groupBy("item").agg(F.sum("size").alias("bytes"))
+    by_item = lambda df: df.groupBy("item").agg(F.sum("size").alias("bytes"))
     keyed = _split_oversized(keyed, by_item(keyed), shards)
     placed = store(keyed.join(assign(by_item(keyed), shards), "item"), "placed")
     return number_rows(placed, "shard", ["item", "doc_id"]).drop("item")

@@ -54,7 +54,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     """Name of the longest fitting rule, or null. Meant for lists of up to some hundred."""
-    fits = lambda r: (
+    fits = lambda r: (
         (host == r.host) | host.endswith("." + r.host)) & path.startswith(r.path)
     ordered = sorted(rules, key=lambda r: (len(r.name), len(r.host)), reverse=True)
     return F.coalesce(*[F.when(fits(r), F.lit(r.name)) for r in ordered],
@@ -63,7 +63,7 @@ def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
 
 def _slots(text: Column, at: Column) -> list[tuple[Column, Column]]:
     """For each context length, the slots of (context and character, context alone)."""
-    slot = lambda *part: F.pmod(F.xxhash64(*part), F.lit(SLOTS)).cast("int")
+    slot = lambda *part: F.pmod(F.xxhash64(*part), F.lit(SLOTS)).cast("int")
     return [(slot(F.substring(text, at - k, k + 1)),
              slot(F.substring(text, at - k, F.lit(k)), F.lit(k))) for k in range(ORDER + 1)]
 
@@ -93,7 +93,7 @@ def train(labelled: DataFrame) -> Column:
     good, bad = [0] * SLOTS, [0] * SLOTS
     for r in rows:
         good[r.slot], bad[r.slot] = r.good, r.bad
-    table = lambda counts: F.split(
+    table = lambda counts: F.split(
         F.lit(",".join(map(str, counts))), ",").cast("array<float>")
     return F.struct(table(good).alias("good"), table(bad).alias("bad"))
 

@@ -261,7 +261,7 @@ def archive_pages(pages: DataFrame, path: str, least_revisit_bytes: int = 0,
         F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     joined = rows.join(repeated, "sha1", "left")
     revisit = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
-    name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(
+    name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(
         F.col(c).cast("string"), F.lit("")), F.lit(">"))
     joined.select(
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
@@ -289,7 +289,7 @@ def page_records(spark: SparkSession, path: str) -> DataFrame:
     records = spark.read.format("warc").schema(
         "record_type string, record_id string, refers_to string, payload_digest string, "
         "payload_bytes long").option("verify", "true").load(path)
-    number = lambda c: F.regexp_extract(c, "^<urn:page:(-?[0-9]+)>$", 1)
+    number = lambda c: F.regexp_extract(c, "^<urn:page:(-?[0-9]+)>$", 1)
     return records.select(
         F.nullif(number("record_id"), F.lit("")).cast("long").alias("page_id"), "payload_bytes",
         "payload_digest", "record_type",
