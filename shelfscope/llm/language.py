@@ -7,8 +7,9 @@ of both sets. Its features for a text are its kernel values with a few landmark
 Batches of texts are then scored with two matrix products.
 
 The n-grams are hashed into ``SLOTS`` presence bits, so a model has a fixed size and a text
-of any length needs the same memory. The model is fitted on at most ``per_language`` texts of
-each language, chosen by a hash; all texts are classified.
+of any length needs the same memory. The model is fitted on at most ``per_language`` different
+texts of each language, those of the smallest hashes; copies count once. Every language with a
+usable text is learned, and all texts are classified.
 
 A text that is null or has no letter gets the language ``und`` and score 0, as do all texts
 if there is nothing to learn from. Texts without a language are never learned from. Ties go
@@ -87,30 +88,41 @@ def fit(rows: np.ndarray, languages: list[str], landmarks: int = 192, ridge: flo
 
 
 def train(labelled: DataFrame, per_language: int = 400) -> Model | None:
-    """Fit on up to ``per_language`` rows of (text, lang) for each language."""
+    """Fit on up to ``per_language`` different texts of each language in (text, lang) rows."""
     ship_package(labelled.sparkSession)
-    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "text", "lang", F.xxhash64("text").alias("key"))
+    counts = {r["lang"]: r["count"] for r in
+              usable.select("lang", "key").distinct().groupBy("lang").count().collect()}
     if not counts:
         return None
-    ticket = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    share = F.lit(0.0)
-    for name, n in counts.items():
-        share = F.when(F.col("lang") == name, F.lit(min(1.0, 2 * per_language / n))).otherwise(share)
+    # The smallest tickets of a language lie below this share of all tickets: it lets through
+    # every text of a language of few, and else twice as many as needed, give or take a tenth.
+    shares = F.create_map(*[F.lit(x) for name, n in counts.items()
+                            for x in (name, min(1.0, 2 * per_language / n))])
+    ticket = F.pmod("key", F.lit(1 << 53))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[tuple[str, int]] = set()
         for batch in (p for b in batches for p in by_size(b, "text", 1 << 20)):
+            new = {}
+            for i, own in enumerate(zip(batch["lang"].to_pylist(), batch["key"].to_pylist())):
+                if own not in done:
+                    done.add(own)
+                    new[own] = i
+            batch = batch.take(pa.array(list(new.values()), pa.int64()))
             bits = [np.packbits(row > 0).tobytes() for i in range(0, batch.num_rows, 256)
                     for row in presence(batch["text"].slice(i, 256))]
             yield pa.RecordBatch.from_arrays(
-                [batch["lang"], batch["ticket"], pa.array(bits, pa.binary())],
-                ["lang", "ticket", "bits"])
+                [batch["lang"], batch["key"], batch["ticket"], pa.array(bits, pa.binary())],
+                ["lang", "key", "ticket", "bits"])
 
-    sample = usable.select("text", "lang", ticket.alias("ticket")).filter(
-        F.col("ticket") < share * (1 << 30)).mapInArrow(
-            vectors, "lang string, ticket long, bits binary").collect()
+    sample = usable.withColumn("ticket", ticket).filter(
+        F.col("ticket") < shares[F.col("lang")] * (1 << 53)).mapInArrow(
+            vectors, "lang string, key long, ticket long, bits binary"
+    ).dropDuplicates(["lang", "key"]).collect()
     taken: dict[str, list] = {}
-    for r in sorted(sample, key=lambda r: (r.lang, r.ticket, r.bits)):
+    for r in sorted(sample, key=lambda r: (r.lang, r.ticket, r.key)):
         if len(taken.setdefault(r.lang, [])) < per_language:
             taken[r.lang].append(np.unpackbits(np.frombuffer(r.bits, np.uint8)))
     rows = np.array([x for own in taken.values() for x in own], np.float32)

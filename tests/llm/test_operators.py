@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.llm import (
-    chat, decontaminate, jobs, near_duplicates, packing, quality_rules, sharding, url_filter, warc)
+    chat, decontaminate, jobs, language, near_duplicates, packing, quality_rules, sharding, url_filter, warc)
 from shelfscope.session import fresh_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, component long"
@@ -176,6 +176,18 @@ def test_models_predict_documents_they_have_not_seen(spark, data_dir):
     assert scored.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.7
 
 
+def test_languages_of_many_copies_are_learned(spark):
+    texts = {f"l{k}": f"{word} {word}en {word}ist" for k, word in enumerate(
+        ["abra", "molu", "tike", "sorf", "winp", "gzeh", "quay", "vexd"])}
+    rows = spark.createDataFrame(list(texts.items()), "lang string, text string")
+    copies = rows.crossJoin(spark.range(3000)).select("text", "lang")
+    model = language.train(copies, per_language=5)
+    assert model.languages == sorted(texts)
+    assert len(model.landmarks) == len(texts)  # copies count once
+    found = language.identify(rows.select(F.lit(1).cast("long").alias("doc_id"), "text"), model)
+    assert {r.lang_pred for r in found.collect()} == set(texts)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     measured = quality_rules.measure(none)
