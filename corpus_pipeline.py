@@ -49,15 +49,17 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id."""
+    """Keep one document of each group of near copies: the one with the smallest id.
+
+    Rows without an id come last; among equal ids the smallest hash of the text decides.
+    """
     rows = store(near_duplicates.near_duplicates(docs).filter(F.col("set_key").isNotNull()),
                  "groups")
-    first = rows.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(
-        "component_id").agg(F.min("text_key").alias("first_key"))
-    groups = rows.join(first.withColumnRenamed("component_id", "_component"),
-                       F.col("component_id").eqNullSafe(F.col("_component")))
-    stays = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("first_key"))
-    left = _without(docs, groups.filter(~stays))
+    first = rows.groupBy("component_key").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first")).select(
+            F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_text"))
+    left = _without(docs, rows.join(first, F.col("doc_id").eqNullSafe(F.col("_id"))
+                                    & (F.col("text_key") == F.col("_text")), "left_anti"))
     # The same row may be stored several times; such rows are few and are reduced apart.
     repeated = rows.groupBy("doc_id", "text_key").count().filter("count > 1").select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"))

@@ -105,4 +105,4 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return near_duplicates.near_duplicates(docs).drop("text_key", "set_key")
+    return near_duplicates.near_duplicates(docs).drop("text_key", "set_key", "component_key")

@@ -216,11 +216,12 @@ def _split(texts: pa.Array) -> list[np.ndarray]:
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """(doc_id, text_key, set_key, n_shingles, component_id) for every row of ``docs``.
+    """(doc_id, text_key, set_key, n_shingles, component_key, component_id) for every row.
 
     ``text_key`` is ``xxhash64(text)``; equal ``set_key`` means equal shingles, null none.
-    ``component_id`` is the smallest document id that links reach. Signatures are laid out for
-    similarities of 75 percent and more.
+    ``component_key`` tells groups apart, whatever the ids of their rows; it is null without
+    shingles. ``component_id`` is the smallest document id that links reach. Signatures are laid
+    out for similarities of 75 percent and more.
     """
     if percent < 75:
         raise ValueError("signatures find pairs of 75 percent similarity and more")
@@ -290,7 +291,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         F.min("doc_id").alias("least")).join(labels, F.col("set_key") == F.col("id"), "left").select(
             "set_key", "least", F.coalesce("component", "set_key").alias("component"))
     smallest = least.groupBy("component").agg(F.min("least").alias("component_id"))
-    found = least.join(smallest, "component").select(F.col("set_key").alias("_key"), "component_id")
+    found = least.join(smallest, "component").select(
+        F.col("set_key").alias("_key"), F.col("component").alias("component_key"), "component_id")
     return rows.join(found, F.col("set_key") == F.col("_key"), "left").select(
-        "doc_id", "text_key", "set_key", "n_shingles",
+        "doc_id", "text_key", "set_key", "n_shingles", "component_key",
         F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -8,8 +8,10 @@ longer ones, so a context that was never seen falls back on its ending. The verd
 difference of the log likelihoods per character, cut where the two known groups separate
 best.
 
-Counts live in a table of ``SLOTS`` hashed contexts. Its size does not grow with the data,
-so scoring needs neither a join nor a shuffle. Everything is built-in functions.
+Every context has a count of its own, in a stored table that grows with the data. What a
+character adds to the score depends only on it and the ``ORDER`` characters before it, so the
+ratio is worked out once for each such string and joined to the URLs that hold it. Everything
+is built-in functions.
 
 A null URL, or one without ``://``, has an empty host and path. Repeated URLs count as
 often as they occur and are judged alike. Without any accepted or rejected URL to learn
@@ -21,13 +23,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.session import store
+
 ORDER = 4
-SLOTS = 1 << 17
 ALPHABET = 64
 STRENGTH = 4.0
+UNIT = 1e-9  # ratios are summed as whole multiples of this, so their order does not matter
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -61,59 +65,65 @@ def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
                       F.lit(None).cast("string"))
 
 
-def _slots(text: Column, at: Column) -> list[tuple[Column, Column]]:
-    """For each context length, the slots of (context and character, context alone)."""
-    slot = lambda *part: F.pmod(F.xxhash64(*part), F.lit(SLOTS)).cast("int")
-    return [(slot(F.substring(text, at - k, k + 1)),
-             slot(F.substring(text, at - k, F.lit(k)), F.lit(k))) for k in range(ORDER + 1)]
-
-
 def _padded(df: DataFrame) -> DataFrame:
     """``_text``: host and path between marks for their start and end."""
     return df.withColumn("_text", F.concat(
         F.lit("^" * ORDER), F.translate(F.concat("host", "path"), CAPITALS, SMALL), F.lit("$")))
 
 
-def _positions() -> Column:
-    return F.sequence(F.lit(ORDER + 1), F.length("_text"))
+def _grams() -> Column:
+    """Every character of ``_text`` after the first marks, with the ``ORDER`` before it."""
+    return F.transform(F.sequence(F.lit(1), F.length("_text") - ORDER),
+                       lambda at: F.substring(F.col("_text"), at, F.lit(ORDER + 1)))
 
 
-def train(labelled: DataFrame) -> Column:
-    """The two count tables, as a constant: how often each slot occurs in accepted URLs
-    and in rejected ones.
+def train(labelled: DataFrame) -> DataFrame:
+    """(gram, good, bad): how often each character and the ``ORDER`` before it occur in
+    accepted URLs and in rejected ones.
 
-    ``labelled`` has ``host``, ``path`` and ``accepted``. At most ``SLOTS`` counts reach the
-    driver, whatever the size of the input.
+    ``labelled`` has ``host``, ``path`` and ``accepted``.
     """
-    slots = F.flatten(F.transform(_positions(), lambda i: F.array(
-        *[s for pair in _slots(F.col("_text"), i) for s in pair])))
-    rows = (_padded(labelled).select("accepted", F.explode(slots).alias("slot"))
-            .groupBy("slot").agg(F.count_if("accepted").alias("good"),
-                                 F.count_if(~F.col("accepted")).alias("bad"))).collect()
-    good, bad = [0] * SLOTS, [0] * SLOTS
-    for r in rows:
-        good[r.slot], bad[r.slot] = r.good, r.bad
-    table = lambda counts: F.split(
-        F.lit(",".join(map(str, counts))), ",").cast("array<float>")
-    return F.struct(table(good).alias("good"), table(bad).alias("bad"))
-
-
-def score(urls: DataFrame, model: Column) -> DataFrame:
+    return store(_padded(labelled).select("accepted", F.explode(_grams()).alias("gram")).groupBy(
+        "gram").agg(F.count_if("accepted").alias("good"),
+                    F.count_if(~F.col("accepted")).alias("bad")), "url-contexts")
+
+
+def _ratios(grams: DataFrame, model: DataFrame) -> DataFrame:
+    """(gram, ratio): log ratio of the last character's chances, in multiples of UNIT."""
+    # Shorter contexts are endings of longer ones. Strings to be scored count as 0 times seen.
+    seen = model.unionByName(grams.select("gram", *[F.lit(0).cast("long").alias(c) for c in ("good", "bad")]))
+    ending = F.explode(F.transform(F.sequence(F.lit(1), F.lit(ORDER + 1)), lambda n: F.substring(
+        F.col("gram"), ORDER + 2 - n, n)))
+    before = Window.partitionBy(F.length("part"), F.expr("left(part, length(part) - 1)"))
+    parts = store(seen.groupBy("gram").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).select(
+        ending.alias("part"), "good", "bad").groupBy("part").agg(
+            F.sum("good").alias("good"), F.sum("bad").alias("bad")).withColumns({
+                "good_before": F.sum("good").over(before), "bad_before": F.sum("bad").over(before)}),
+                  "url-endings")
+
+    chances = None
+    for n in range(1, ORDER + 2):
+        own = parts.filter(F.length("part") == n)
+        if chances is None:
+            own = own.withColumns({f"{c}_shorter": F.lit(1 / ALPHABET) for c in ("good", "bad")})
+        else:
+            own = own.join(chances, F.substring("part", 2, n) == F.col("shorter"))
+        chances = own.select(F.col("part").alias("shorter"), *[
+            ((F.col(c) + F.col(f"{c}_shorter") * STRENGTH) / (F.col(f"{c}_before") + STRENGTH)
+             ).alias(f"{c}_shorter") for c in ("good", "bad")])
+    return chances.select(F.col("shorter").alias("gram"), F.round(
+        F.ln(F.col("good_shorter") / F.col("bad_shorter")) / UNIT).cast("long").alias("ratio"))
+
+
+def score(urls: DataFrame, model: DataFrame) -> DataFrame:
     """``urls`` with ``score``: mean log ratio per character, above 0 for accepted ones."""
-    text = F.col("_text")
-
-    def ratio(at: Column, counts: Column) -> Column:
-        chance = [F.lit(1 / ALPHABET), F.lit(1 / ALPHABET)]
-        for both, context in _slots(text, at):
-            for side, table in enumerate((counts["good"], counts["bad"])):
-                chance[side] = (F.get(table, both) + chance[side] * STRENGTH) / (
-                    F.get(table, context) + STRENGTH)
-        return F.ln(chance[0] / chance[1])
-
-    total = F.transform(F.array(model), lambda counts: F.aggregate(
-        _positions(), F.lit(0.0), lambda sum_, at: sum_ + ratio(at, counts)))
-    return _padded(urls).withColumn(
-        "score", F.get(total, F.lit(0)) / (F.length(text) - ORDER)).drop("_text")
+    padded = _padded(urls)
+    texts = store(padded.select("_text").distinct(), "url-texts")
+    held = texts.select("_text", F.explode(_grams()).alias("gram"))
+    ratios = store(_ratios(held.select("gram").distinct(), model), "url-ratios")
+    scores = held.join(ratios, "gram").groupBy("_text").agg(
+        (F.sum("ratio") * UNIT / F.count(F.lit(1))).alias("score"))
+    return padded.join(store(scores, "url-scores"), "_text").drop("_text")
 
 
 def best_cut(scored: DataFrame, width: float = 0.01, limit: int = 500) -> float:
@@ -145,7 +155,7 @@ def filter_urls(urls: DataFrame, rules: list[UrlRule]) -> DataFrame:
     allowed = F.col("rule").isin([r.name for r in rules if r.verdict == "allow"])
     labelled = named.filter(F.col("rule").isNotNull()).select(
         "host", "path", allowed.alias("accepted"))
-    model = train(labelled)
-    cut = best_cut(score(labelled, model))
-    return score(named, model).withColumn("verdict", F.when(
+    scored = score(named, train(labelled))
+    cut = best_cut(scored.filter(F.col("rule").isNotNull()).withColumn("accepted", allowed))
+    return scored.withColumn("verdict", F.when(
         F.coalesce(allowed, F.col("score") >= cut), "allow").otherwise("block"))

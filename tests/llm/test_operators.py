@@ -4,6 +4,7 @@ All texts, pages and chat turns here are made up for the tests.
 """
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -137,6 +138,37 @@ def test_url_rules(spark):
     assert {r.verdict for r in found if r.rule == "org/"} == {"allow"}
 
 
+def test_url_scores_equal_exact_counts(spark):
+    rng = random.Random(4)
+    own = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=30))
+    rows = [(f"{own()}.org", f"/{own()}", k % 3 > 0) for k in range(3000)]
+    counts = {True: {}, False: {}}
+    for host, path, accepted in rows:
+        text = f"^^^^{host}{path}$"
+        for at in range(4, len(text)):
+            for k in range(5):
+                for part in (text[at - k:at + 1], (text[at - k:at],)):
+                    counts[accepted][part] = counts[accepted].get(part, 0) + 1
+
+    def score(host, path):
+        text, total = f"^^^^{host}{path}$", 0.0
+        for at in range(4, len(text)):
+            chance = {True: 1 / 64, False: 1 / 64}
+            for k in range(5):
+                for side, seen in counts.items():
+                    chance[side] = (seen.get(text[at - k:at + 1], 0) + 4 * chance[side]) / (
+                        seen.get((text[at - k:at],), 0) + 4)
+            total += math.log(chance[True] / chance[False])
+        return total / (len(text) - 4)
+
+    new = [("", ""), ("new.org", "/ü/ab"), ("new.org", "/ü/ab"), *[r[:2] for r in rows[:50]]]
+    model = url_filter.train(spark.createDataFrame(rows, "host string, path string, accepted boolean"))
+    found = url_filter.score(spark.createDataFrame(new, "host string, path string"), model).collect()
+    assert sorted((r.host, r.path) for r in found) == sorted(new)
+    for r in found:
+        assert r.score == pytest.approx(score(r.host, r.path), abs=1e-7)
+
+
 def test_archives_round_trip(spark):
     html = {1: "<p>ä</p>", 2: None, 3: "<p>ä</p>", 4: "", 5: "\r\n\r\n" + "long" * 50_000}
     path = fresh_dir(spark, "test-warc")
