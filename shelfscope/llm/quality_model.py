@@ -1,9 +1,9 @@
 """Learned text quality: random-indexing word vectors, pooled, and a small network.
 
-Every frequent word has a fixed sparse random vector. A word's meaning vector is the sum of
-the random vectors of the words around it, over the whole corpus. Rare words share the
-vector of their shape (letters, capitals, digits, marks, length), which keeps the vocabulary
-and all sums at a fixed size. A document is the mean of its words' vectors, of their
+Every word has a fixed sparse random vector, made from its hash. A word's meaning vector is the
+sum of the random vectors of the words around it, over the whole corpus. All words have one,
+however rare. Texts are dealt into chunks of bounded size; a chunk sends the sums of its words
+and gets back those of words that other chunks have too. A document is the mean of its words' vectors, of their
 squares, and of the products of neighbours, which tell repetition from prose. A network of
 two layers, trained with numpy on a bounded sample of labelled documents, scores it; a
 temperature fitted on documents that the training left out calibrates the probability.
@@ -18,124 +18,138 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.words import Words, by_size, split_words
+from shelfscope.llm.words import Words, mix, split_words
 from shelfscope.session import ship_package, store
 
-SLOTS = 1 << 14
-FREQUENT = 2048
-SHAPES = 64
 DIM = 24
+REACH = 2
 WIDTH = 3 * DIM + 1
+CHUNK = 8 << 20
 
 
-def _shapes(words: Words) -> np.ndarray:
-    """A number below SHAPES from the kinds of characters in each word and its length."""
-    if not len(words.starts):
-        return np.zeros(0, np.int64)
-    byte = np.arange(256)
-    capital = (byte >= 0x41) & (byte <= 0x5A)
-    digit = (byte >= 0x30) & (byte <= 0x39)
-    mark = (byte > 0x20) & (byte < 0x7F) & ~digit & ~capital & ~((byte >= 0x61) & (byte <= 0x7A))
-    size = words.ends - words.starts
-    shape = np.digitize(size, [4, 8, 12])
-    for k, (kind, least) in enumerate(((capital, 2), (digit, 1), (mark, 1), (mark, 3))):
-        n = np.add.reduceat(kind[words.data].astype(np.int32), words.starts)
-        shape += (n >= least) * (4 << k)
-    return shape
-
-
-def _word_ids(words: Words, frequent: np.ndarray) -> np.ndarray:
-    """Vocabulary numbers: frequent words first, then shapes."""
-    known = frequent[(words.hashes % np.uint64(SLOTS)).astype(np.int64)]
-    return np.where(known >= 0, known, FREQUENT + _shapes(words))
-
-
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    for batch in batches:
-        for piece in by_size(batch, "text", 1 << 20):
-            yield piece, split_words(piece["text"], fold_case=False)
-
-
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """For each hash slot, the vocabulary number of its words, or -1 if they are rare."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int64)
-        for _, words in _pieces(batches):
-            total += np.bincount((words.hashes % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["slot", "n"])
-
-    top = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(
-        F.sum("n").alias("n")).orderBy(F.desc("n"), "slot").limit(FREQUENT).collect()
-    out = np.full(SLOTS, -1, np.int64)
-    out[[r.slot for r in top]] = np.arange(len(top))
-    return out
-
-
-def word_vectors(docs: DataFrame, frequent: np.ndarray, reach: int = 2) -> np.ndarray:
-    """Sums of the random vectors of the ``reach`` words on each side, scaled to length 1."""
-    size = FREQUENT + SHAPES
-    index = np.random.default_rng(11).choice(
-        [-1.0, 0.0, 1.0], (size + 1, DIM), p=[0.1, 0.8, 0.1]).astype(np.float32)
-    index[size] = 0  # stands between two texts
-
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((DIM, size + 1))
-        for _, words in _pieces(batches):
-            text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-            ids = np.full(len(words.hashes) + reach * len(words.first), size)
-            ids[np.arange(len(text)) + reach * (text + 1)] = _word_ids(words, frequent)
-            own, around = index[ids], np.zeros((len(ids), DIM), np.float32)
-            for k in range(1, reach + 1):
-                around[k:] += own[:-k]
-                around[:-k] += own[k:]
-            for d in range(DIM):
-                total[d] += np.bincount(ids, around[:, d], size + 1)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(size)), *map(pa.array, total[:, :size])],
-            ["word", *[f"v{d}" for d in range(DIM)]])
+def index_vectors(words: np.ndarray) -> np.ndarray:
+    """The fixed random vector of each word hash: a tenth is 1, a tenth -1, the rest 0."""
+    draws = np.stack([mix(words + np.uint64(k + 1)) for k in range(DIM // 8)], axis=1)
+    draws = draws.view(np.uint8).reshape(-1, DIM)
+    return (draws < 26).astype(np.int8) - (draws >= 230)
+
+
+def _context_sums(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(vocabulary, place of each word in it, sums of the index vectors around each)."""
+    vocabulary, place = np.unique(words.hashes, return_inverse=True)
+    size = len(vocabulary)
+    index = np.vstack([index_vectors(vocabulary), np.zeros((1, DIM), np.int8)])
+    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    ids = np.full(len(place) + REACH * len(words.first), size)  # gaps stand between texts
+    ids[np.arange(len(place)) + REACH * (text + 1)] = place
+    sums = np.empty((size, DIM), np.int64)
+    for d in range(DIM):
+        own = index[:, d][ids]
+        around = np.zeros(len(ids), np.int8)
+        for k in range(1, REACH + 1):
+            around[k:] += own[:-k]
+            around[:-k] += own[k:]
+        sums[:, d] = np.bincount(ids, around, size + 1)[:size]
+    return vocabulary, place, sums
+
+
+def _pack(sums: np.ndarray) -> pa.Array:
+    """Rows of whole numbers as bytes, high bytes together, as most are 0."""
+    data = ((sums << 1) ^ (sums >> 63)).view(np.uint8).reshape(-1, DIM, 8).transpose(0, 2, 1).tobytes()
+    return pa.array([data[i:i + 8 * DIM] for i in range(0, len(data), 8 * DIM)], pa.binary())
+
+
+def _unpack(rows: list[bytes]) -> np.ndarray:
+    data = np.frombuffer(b"".join(rows), np.uint8).reshape(-1, 8, DIM).transpose(0, 2, 1)
+    data = np.ascontiguousarray(data).view(np.int64).reshape(-1, DIM)
+    return ((data >> 1) & ((1 << 63) - 1)) ^ -(data & 1)
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
-    rows = docs.select("text").mapInArrow(
-        contexts, "word long, " + ", ".join(f"v{d} double" for d in range(DIM))
-    ).groupBy("word").agg(*[F.sum(f"v{d}").alias(f"v{d}") for d in range(DIM)]).collect()
-    out = np.zeros((size, DIM))
-    for r in rows:
-        out[r[0]] = r[1:]
-    out /= np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
-    out -= out.mean(axis=0)
-    return (out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
+def _words_of(table: pa.Table) -> Words:
+    return split_words(pa.concat_arrays(table["text"].chunks), fold_case=False)
 
-def document_vectors(docs: DataFrame) -> DataFrame:
+
+def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by word: the sums over all chunks, for each chunk that has the word.
+
+    Words of a single chunk are left out, as their sums are known there. The last row, of
+    chunk -1, has the number of words and the sum of their unit vectors.
+    """
+    names = ["chunk", "word", "sums"]
+    count, mean, held = 0, np.zeros(DIM), None
+    for batch in chain(batches, [None]):
+        rows = [x for x in (held, batch) if x is not None and x.num_rows]
+        if not rows:
+            continue
+        rows = pa.Table.from_batches(rows).combine_chunks().to_batches()[0]
+        word = rows["word"].to_numpy()
+        first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+        if batch is not None:  # the last word may go on in the next batch
+            held = rows.slice(first[-1])
+            rows, first = rows.slice(0, first[-1]), first[:-1]
+            if not len(first):
+                continue
+        sums = np.add.reduceat(_unpack(rows["sums"].to_pylist()), first)
+        count, mean = count + len(first), mean + _unit(sums).sum(axis=0)
+        times = np.diff(np.append(first, rows.num_rows))
+        some = np.repeat(times > 1, times)
+        yield pa.RecordBatch.from_arrays(
+            [rows["chunk"].filter(pa.array(some)), rows["word"].filter(pa.array(some)),
+             _pack(np.repeat(sums[times > 1], times[times > 1], axis=0))], names)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([-1], pa.int64()), pa.array([count], pa.int64()), pa.array([mean.tobytes()], pa.binary())], names)
+
+
+def document_vectors(docs: DataFrame, least_chunks: int = 64) -> DataFrame:
     """(doc_id, vector): pooled word vectors of every text, as 32-bit floats."""
     ship_package(docs.sparkSession)
-    frequent = frequent_words(docs)
-    vectors = word_vectors(docs, frequent)
-
-    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece, words in _pieces(batches):
-            out = np.zeros((piece.num_rows, WIDTH), np.float32)
-            counts = np.diff(words.first)
-            some = np.flatnonzero(counts)
-            if len(some):
-                own = vectors[_word_ids(words, frequent)]
-                beside = np.zeros_like(own)
-                beside[:-1] = own[:-1] * own[1:]
-                beside[words.first[1:][some] - 1] = 0
-                sums = [np.add.reduceat(x, words.first[:-1][some]) for x in (own, own * own, beside)]
-                out[some, :-1] = np.hstack(sums) / counts[some, None]
-            out[:, -1] = np.log1p(counts) / 10
-            yield pa.RecordBatch.from_arrays(
-                [piece["doc_id"], pa.array([r.tobytes() for r in out], pa.binary())],
-                ["doc_id", "vector"])
-
-    return docs.select("doc_id", "text").mapInArrow(pool, "doc_id long, vector binary")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks = docs.select("doc_id", "text", F.pmod(
+        F.xxhash64("doc_id", "text"), F.lit(max(least_chunks, size // CHUNK))).alias("chunk"))
+
+    def count(table: pa.Table) -> pa.Table:
+        vocabulary, _, sums = _context_sums(_words_of(table))
+        return pa.table({"chunk": pa.array(np.full(len(vocabulary), table["chunk"][0].as_py())),
+                         "word": vocabulary.view(np.int64), "sums": _pack(sums)})
+
+    schema = "chunk long, word long, sums binary"
+    totals = store(chunks.groupBy("chunk").applyInArrow(count, schema).repartition("word")
+                   .sortWithinPartitions("word").mapInArrow(_totals, schema), "word-vectors")
+    ends = sorted(totals.filter("chunk = -1").collect())
+    mean = sum((np.frombuffer(r.sums) for r in ends), np.zeros(DIM)) / max(1, sum(r.word for r in ends))
+
+    def pool(table: pa.Table, known: pa.Table) -> pa.Table:
+        words = _words_of(table)
+        vocabulary, place, sums = _context_sums(words)
+        if known.num_rows:
+            sums[np.searchsorted(vocabulary, known["word"].to_numpy().view(np.uint64))] = _unpack(
+                known["sums"].to_pylist())
+        vectors = _unit(_unit(sums) - mean).astype(np.float32)
+        out = np.zeros((table.num_rows, WIDTH), np.float32)
+        counts = np.diff(words.first)
+        some = np.flatnonzero(counts)
+        for d in range(DIM if len(some) else 0):
+            own = vectors[:, d][place]
+            beside = np.append(own[:-1] * own[1:], np.float32(0))
+            beside[words.first[1:][some] - 1] = 0
+            for k, x in enumerate((own, own * own, beside)):
+                out[some, k * DIM + d] = np.add.reduceat(x, words.first[:-1][some]) / counts[some]
+        out[:, -1] = np.log1p(counts) / 10
+        return pa.table({"doc_id": table["doc_id"], "vector": pa.array([r.tobytes() for r in out], pa.binary())})
+
+    return chunks.groupBy("chunk").cogroup(totals.filter("chunk >= 0").groupBy("chunk")).applyInArrow(
+        pool, "doc_id long, vector binary")
 
 
 @dataclass

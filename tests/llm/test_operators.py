@@ -9,11 +9,13 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.llm import (
-    chat, decontaminate, jobs, language, near_duplicates, packing, quality_rules, sharding, url_filter, warc)
+    chat, decontaminate, jobs, language, near_duplicates, packing, quality_model,
+    quality_rules, sharding, url_filter, warc)
 from shelfscope.session import fresh_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, component long"
@@ -198,6 +200,22 @@ def test_chats_are_read_back_whole(spark):
         assert found[conv].loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
 
 
+def test_rare_words_have_vectors_of_their_own(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(6000)]
+    texts = [" ".join(rng.sample(words, 600)) for _ in range(60)]
+    texts += ["raresa", "raresb", *[f"{words[k]} raresa {words[k + 1]}" for k in range(2)],
+              *[f"{words[k]} raresb {words[k + 1]}" for k in range(5, 7)], "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: np.frombuffer(r.vector, np.float32)
+             for r in quality_model.document_vectors(rows).collect()}
+    assert len(found) == len(texts)
+    assert np.abs(found[60] - found[61]).max() > 0.1
+    whole = quality_model.document_vectors(rows, least_chunks=1).collect()
+    for r in whole:  # however the texts are dealt out
+        assert np.allclose(np.frombuffer(r.vector, np.float32), found[r.doc_id], atol=1e-5)
+
+
 def test_models_predict_documents_they_have_not_seen(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     known = spark.read.parquet(f"{root}/documents.parquet").filter("lang is not null").select("doc_id", "lang")
