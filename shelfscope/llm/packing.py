@@ -91,44 +91,57 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def local_search(bins: list[list[int]], lengths: list[int], capacity: int,
-                 patience: int = 12) -> list[list[int]]:
+def _offers(own: list[int], lengths: list[int]) -> dict[int, tuple[int, ...]]:
+    """One piece or pair of pieces for each sum of lengths that ``own`` can give away."""
+    by_length: dict[int, list[int]] = {}
+    for i in own:
+        by_length.setdefault(lengths[i], []).append(i)
+    kinds = list(by_length.items())
+    pairs = {2 * n: (i[0], i[1]) for n, i in kinds if len(i) > 1}
+    pairs |= {n + m: (i[0], j[0]) for x, (n, i) in enumerate(kinds) for m, j in kinds[:x]}
+    return pairs | {n: (i[0],) for n, i in kinds}
+
+
+def local_search(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Empty sequences by moves and exchanges that raise the sum of squared fills.
 
-    Starts with the emptiest sequence; gives up after ``patience`` that could not be emptied.
+    Starts with the emptiest sequence and ends when no sequence has such a step left.
     """
-    fill = [sum(lengths[i] for i in b) for b in bins]
-    order = sorted((k for k in range(len(bins)) if fill[k] < capacity), key=lambda k: fill[k])
-    stuck = 0
-    while order and stuck < patience:
-        donor = order.pop(0)
-        while bins[donor]:
-            # What can leave a target: nothing (a move) or one item (an exchange).
-            goals = [(k, -1, 0, capacity - fill[k], fill[k]) for k in order if fill[k] < capacity]
-            goals += [(k, i, lengths[i], capacity - fill[k], fill[k])
-                      for k, *_ in goals for i in bins[k]]
-            if not goals:
-                break
-            target, item, size, room, full = np.array(goals).T
-            own = bins[donor]
-            offers = [(i,) for i in own] + [(i, j) for x, i in enumerate(own) for j in own[:x]]
-            best = (0, None, None)
-            for offer in offers[:200]:
-                gain = sum(lengths[i] for i in offer) - size
-                rise = np.where((gain > 0) & (gain <= room), gain * (full - fill[donor] + gain), 0)
+    bins = [list(b) for b in bins]
+    fill = np.array([sum(lengths[i] for i in b) for b in bins], np.int64)
+    place = np.zeros(len(lengths), np.int64)
+    for k, own in enumerate(bins):
+        place[own] = k
+    size, moved = np.array(lengths, np.int64), True
+    while moved:
+        moved = False
+        order = np.flatnonzero((fill < capacity) & (fill > 0))
+        items = np.flatnonzero(np.isin(place, order))
+        # What can leave a target: nothing (a move) or one item (an exchange).
+        back = np.concatenate([np.full(len(order), -1), items])
+        leaves = np.concatenate([np.zeros(len(order), np.int64), size[items]])
+        for donor in order[np.argsort(fill[order], kind="stable")]:
+            while bins[donor] and fill[donor] < capacity:
+                offers = _offers(bins[donor], lengths)
+                sums = np.array([0, *sorted(offers)])
+                target = np.concatenate([order, place[items]])
+                full = fill[target]
+                # The largest offer that fits raises the sum most.
+                gain = sums[np.searchsorted(sums, leaves + capacity - full, "right") - 1] - leaves
+                rise = np.where((gain > 0) & (full > 0) & (target != donor),
+                                gain * (full - fill[donor] + gain), 0)
                 at = int(rise.argmax())
-                if rise[at] > best[0]:
-                    best = (int(rise[at]), offer, at)
-            if not best[0]:
-                break
-            _, offer, at = best
-            k, back = int(target[at]), int(item[at])
-            gain = sum(lengths[i] for i in offer) - int(size[at])
-            bins[donor] = [i for i in own if i not in offer] + ([back] if back >= 0 else [])
-            bins[k] = [i for i in bins[k] if i != back] + list(offer)
-            fill[donor] -= gain
-            fill[k] += gain
-        stuck = stuck + 1 if bins[donor] else 0
+                if rise[at] <= 0:
+                    break
+                k, out, offer = int(target[at]), int(back[at]), offers[int(gain[at] + leaves[at])]
+                bins[donor] = [i for i in bins[donor] if i not in offer] + [out] * (out >= 0)
+                bins[k] = [i for i in bins[k] if i != out] + list(offer)
+                place[list(offer)] = k
+                if out >= 0:
+                    place[out] = donor
+                fill[donor] -= gain[at]
+                fill[k] += gain[at]
+                moved = True
     return [b for b in bins if b]
 
 

@@ -112,6 +112,14 @@ def test_packed_sequences_are_full_and_gapless(docs, texts):
     assert len(by_sequence) <= least + 2
 
 
+def test_packing_tries_pairs_of_many_pieces():
+    # Only two pieces of 3 for one of 5 fill the second sequence; 250 single pieces come first.
+    lengths = [3] * 250 + [5, 994]
+    bins = packing.local_search([list(range(250)), [250, 251]], lengths, 1000)
+    assert sorted(i for b in bins for i in b) == list(range(252))
+    assert max(sum(lengths[i] for i in b) for b in bins) == 1000
+
+
 def test_quality_counts_equal_brute_force(docs, texts):
     def counts(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", text or "")
