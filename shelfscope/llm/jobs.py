@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm import (
-    decontaminate, language, near_duplicates, packing, quality_model, quality_rules, sharding, url_filter,
-    warc)
+    decontaminate, language, licenses, near_duplicates, packing, quality_model, quality_rules, sharding,
+    url_filter, warc)
 from shelfscope.llm.url_filter import UrlRule
 from shelfscope.session import fresh_dir, store
 from shelfscope.sources.tables import read_table
@@ -106,3 +106,30 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return near_duplicates.near_duplicates(docs).drop("text_key", "set_key", "component_key")
+
+
+def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License names and notices in every document."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    named = F.filter("found", lambda x: x["notice"] < len(licenses.PHRASES))
+    labels = lambda found: F.array_join(F.array_sort(F.array_distinct(found["label"])), ",")
+    return licenses.find_notices(docs, licenses.PHRASES + licenses.NOTICES).withColumn(
+        "named", named).select(
+            "doc_id", "n_words", F.size("named").cast("long").alias("n_base"),
+            F.array_min("named.start").alias("first_word"), F.array_max("named.start").alias("last_word"),
+            labels(F.col("named")).alias("base_labels"), labels(F.col("found")).alias("labels"),
+            F.coalesce(F.array_max("found.share"), F.lit(0.0)).alias("score"))
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """Number of runs, the longest one, and checksums of the runs and the collapsed text."""
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+        (-F.col("longest.less")).alias("length"), F.col("longest.period").alias("period"),
+        F.expr("-1000 * longest.less div longest.period").alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256
+               ).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
