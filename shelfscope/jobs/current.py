@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.plans import current_catalog as C
+from shelfscope.plans import marker_words
+from shelfscope.schema import TYPED_COLUMNS
 from shelfscope.session import fresh_dir
 from shelfscope.sources import payloads as P
 from shelfscope.sources.tables import payloads
@@ -16,15 +18,12 @@ def typed_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_rows(spark: SparkSession, root: str, *columns: str) -> DataFrame:
-    """The current catalog with helper columns, or only ``columns`` when given.
+    """The current catalog with all typed columns, or only ``columns`` when given.
 
     Naming the columns an analysis reads keeps the others out of the per-app aggregate,
     so they are neither extracted from the bodies nor shuffled.
     """
-    typed = typed_rows(spark, root)
-    if columns:
-        typed = typed.select("app_id", "fetched_at", "body", *columns)
-    return C.current_catalog(typed)
+    return C.current_products(payloads(spark, root), *(columns or TYPED_COLUMNS))
 
 
 def build_typed_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -37,10 +36,6 @@ def quarantine_rejected_payloads(spark: SparkSession, root: str) -> DataFrame:
     return P.write_validated(payloads(spark, root), fresh_dir(spark, "typed-catalog"))[1]
 
 
-def upsert_current_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return C.current_columns(current_rows(spark, root))
-
-
 def publisher_product_counts(spark: SparkSession, root: str) -> DataFrame:
     return C.publisher_product_counts(current_rows(spark, root, "publishers"))
 
@@ -107,3 +102,8 @@ def approx_price_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 def price_change_history(spark: SparkSession, root: str) -> DataFrame:
     return C.price_change_history(typed_rows(spark, root))
+
+
+def genre_marker_words(spark: SparkSession, root: str) -> DataFrame:
+    """The words that set each genre's descriptions apart."""
+    return marker_words.genre_marker_words(current_rows(spark, root, "genres", "short_description"))

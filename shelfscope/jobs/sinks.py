@@ -15,11 +15,13 @@ from shelfscope.functions.dates import utc_day
 from shelfscope.jobs.current import current_rows, typed_rows
 from shelfscope.jobs.ingest import extract_app_ids
 from shelfscope.plans import ingest as I
-from shelfscope.plans.current_catalog import current_columns
+from shelfscope.plans.current_catalog import catalog_changes, current_columns, latest_per_key
+from shelfscope.plans.legacy_repair import COMPLETED, complete_catalog, repair_shifted_rows
 from shelfscope.plans.publish import ReportRefresh, publish_reports
 from shelfscope.schema import FIELD_NAMES, TYPED_COLUMNS
 from shelfscope.session import fresh_dir, store
 from shelfscope.sources.keyed_table import KeyedTable
+from shelfscope.sources.payloads import typed_catalog
 from shelfscope.sources.snapshots import (
     encode_snapshot_rows,
     read_snapshot_day,
@@ -27,7 +29,7 @@ from shelfscope.sources.snapshots import (
     write_snapshot_once,
     write_snapshots,
 )
-from shelfscope.sources.tables import daily_catalog, payloads
+from shelfscope.sources.tables import daily_catalog, payloads, read_table
 
 SNAPSHOT_COLUMNS = ("snapshot_date",) + FIELD_NAMES
 
@@ -100,3 +102,37 @@ def ingest_until_caught_up(spark: SparkSession, root: str, n: int = I.DEFAULT_BA
     listed = store(extract_app_ids(spark, root), "listed-ids")
     return I.ingest_until_caught_up(spark, listed, payloads(spark, root), fresh_dir(spark, "catch-up"),
                                     first_fetch_day(spark, root), n)
+
+
+def repair_shifted_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The legacy catalog with shifted fields moved back, written as a table."""
+    notices = typed_rows(spark, root).select("drm").distinct()
+    raw = daily_catalog(spark, root)
+    repaired = repair_shifted_rows(raw.select("snapshot_date", *[c for c in raw.columns if c in FIELD_NAMES]), notices)
+    return store(repaired, "repaired-catalog")
+
+
+def backfill_from_legacy_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The current catalog completed with products of old snapshots, written as a table."""
+    current = current_rows(spark, root, *COMPLETED)
+    return store(complete_catalog(current, repair_shifted_catalog(spark, root)), "completed-catalog")
+
+
+def current_catalog_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Keep a version of the current catalog for each day of first and later fetches, and compare them.
+
+    Fetches of one time are of one day, so bodies settle ties before the day is merged.
+    """
+    columns = ("app_id", "fetched_at", "http_status", "body")
+    responses = payloads(spark, root).select(*columns).unionByName(
+        read_table(spark, root, "refetches").select(*columns))
+    accepted = typed_catalog(responses, extras=True).select(
+        utc_day(F.col("fetched_at")).alias("day"), "app_id", "fetched_at", "body", "product_type", "product_name",
+        "price")
+    daily = store(latest_per_key(accepted, ("day", "app_id")).drop("body").repartition("day").sortWithinPartitions(
+        "day"), "daily-products")
+    table = KeyedTable(spark, fresh_dir(spark, "catalog-versions"), "app_id", ("fetched_at",))
+    days = [row["day"] for row in daily.select("day").distinct().orderBy("day").collect()]
+    for day in days or [None]:
+        table.merge(daily.filter(F.col("day") == F.lit(day)).drop("day"), day and day.isoformat())
+    return catalog_changes(table)

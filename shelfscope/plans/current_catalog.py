@@ -1,10 +1,10 @@
 """The current catalog and the analyses that read it.
 
 The current catalog holds, per app_id, its most recently fetched accepted response (ties on
-fetched_at go to the greatest body in binary order). It is computed with a single
-aggregation, ``max(struct(fetched_at, body, ...))`` per app_id: the aggregate is combined on
-the map side, so a hot app that is fetched very often collapses to one row per partition
-before the shuffle, and the result does not depend on the order in which rows arrive.
+fetched_at go to the greatest body in binary order). The latest row per app is an aggregate that
+is combined on the map side, so a hot app that is fetched very often collapses to one row per
+partition before the shuffle, and the result does not depend on the order in which rows arrive.
+Bodies do not take part in it: see :func:`current_products`.
 """
 
 from __future__ import annotations
@@ -12,10 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.functions.dates import utc_day
 from shelfscope.functions.prices import parse_price, price_format
 from shelfscope.functions.text import strip_html
 from shelfscope.operators.aggregates import median_from_frequencies, price_frequencies
 from shelfscope.schema import TYPED_COLUMNS
+from shelfscope.session import store
+from shelfscope.sources.keyed_table import KeyedTable
+from shelfscope.sources.payloads import typed_catalog
 
 
 def latest_per_key(rows: DataFrame, key="app_id",
@@ -35,6 +39,54 @@ def current_catalog(typed_with_body: DataFrame) -> DataFrame:
     return latest_per_key(typed_with_body)
 
 
+def _latest_by_hash(typed: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """One row per app with its latest response, and whether different bodies tie for it.
+
+    Rows of one fetch time are told apart by a hash of the body. The greatest hash and the
+    greatest complement belong to one body exactly if there is no tie.
+    """
+    rows = typed.select("app_id", "fetched_at", F.xxhash64("body").alias("_hash"), *columns)
+    found = rows.groupBy("app_id").agg(
+        F.max(F.struct("fetched_at", "_hash", *columns)).alias("row"),
+        F.max(F.struct("fetched_at", F.bitwise_not("_hash").alias("_hash"))).alias("other"))
+    return found.select("app_id", "row.fetched_at", *[f"row.{c}" for c in columns],
+                        (F.col("row._hash") != F.bitwise_not(F.col("other._hash"))).alias("tied"))
+
+
+def current_products(responses: DataFrame, *columns: str) -> DataFrame:
+    """The current catalog of stored responses: app_id, fetched_at and the named columns.
+
+    The result is stored. Only where different responses of an app have the same, latest fetch
+    time are their bodies read again and compared.
+    """
+    columns = tuple(c for c in columns if c not in ("app_id", "fetched_at"))
+    latest = store(_latest_by_hash(typed_catalog(responses, extras=True), columns), "current-products")
+    ties = latest.filter("tied").select("app_id", "fetched_at")
+    if ties.isEmpty():
+        return latest.drop("tied")
+    again = typed_catalog(responses.join(ties, ["app_id", "fetched_at"], "left_semi"), extras=True)
+    settled = latest_per_key(again.select("app_id", "fetched_at", "body", *columns)).drop("body")
+    return latest.filter("not tied").drop("tied").unionByName(settled)
+
+
+def catalog_changes(table: KeyedTable) -> DataFrame:
+    """Products whose type, name or price differs between a version of the catalog and the next.
+
+    The label of a version is its day. Only buckets that a version wrote are read.
+    """
+    labels = table.spark.createDataFrame(
+        [(v, table.manifest(v)["label"]) for v in table.versions()], "version int, day string")
+    sides = {flag: table.changed_rows().filter(F.col("is_new") == flag).select("version", "app_id", *[
+        F.col(f"product_{c}" if c != "price" else c).alias(f"{side}_{c}") for c in ("type", "name", "price")])
+        for side, flag in (("old", False), ("new", True))}
+    differs = F.lit(False)
+    for c in ("type", "name", "price"):
+        differs = differs | ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    return sides[False].join(sides[True], ["version", "app_id"]).filter(differs).join(labels, "version").select(
+        F.col("day").cast("date").alias("version_date"), "app_id",
+        *[f"{side}_{c}" for c in ("type", "name", "price") for side in ("old", "new")])
+
+
 def current_columns(current: DataFrame) -> DataFrame:
     """The current catalog restricted to the typed-catalog columns."""
     return current.select(*TYPED_COLUMNS)
@@ -233,16 +285,23 @@ def approx_price_quantiles_by_type(current: DataFrame) -> DataFrame:
 def price_change_history(typed_with_body: DataFrame) -> DataFrame:
     """Every change of an app's price text between consecutive accepted fetches.
 
-    Identical repeated rows count once. The window is per app_id ordered by time; a hot
-    app's history is one partition's sort, which is bounded by that app's fetch count.
+    Identical repeated rows count once. Each day of an app is put in order apart from its other
+    days, so no task holds all fetches of a hot app. Between days only the first and the last
+    price of each day are compared.
     """
     fetches = typed_with_body.select("app_id", "fetched_at", "body", "price").dropDuplicates(
-        ["app_id", "fetched_at", "body"])
-    w = Window.partitionBy("app_id").orderBy("fetched_at", "body")
-    seq = fetches.select(
-        "app_id", "fetched_at", F.col("price").alias("new_price"),
-        F.lag("price").over(w).alias("old_price"),
-        F.row_number().over(w).alias("k"),
-    )
-    changed = seq.filter((F.col("k") > 1) & ~F.col("old_price").eqNullSafe(F.col("new_price")))
-    return changed.select("app_id", "fetched_at", "old_price", "new_price")
+        ["app_id", "fetched_at", "body"]).withColumn("day", utc_day(F.col("fetched_at")))
+    in_day = Window.partitionBy("app_id", "day").orderBy("fetched_at", "body")
+    rows = store(fetches.select(
+        "app_id", "day", "fetched_at", F.lag("price").over(in_day).alias("old_price"),
+        F.col("price").alias("new_price"), (F.row_number().over(in_day) == 1).alias("opens"),
+        F.lead("fetched_at").over(in_day).isNull().alias("closes")), "price-fetches")
+
+    price = lambda flag: F.max(F.when(F.col(flag), F.struct("fetched_at", "new_price")))
+    days = rows.filter("opens or closes").groupBy("app_id", "day").agg(
+        price("opens").alias("first"), price("closes").alias("last"))
+    before = F.lag("last").over(Window.partitionBy("app_id").orderBy("day"))
+    between = days.withColumn("before", before).filter("before is not null").select(
+        "app_id", "first.fetched_at", F.col("before.new_price").alias("old_price"), "first.new_price")
+    within = rows.filter("not opens").select("app_id", "fetched_at", "old_price", "new_price")
+    return within.unionByName(between).filter(~F.col("old_price").eqNullSafe(F.col("new_price")))

@@ -93,15 +93,19 @@ def batch_outcomes(batch: DataFrame, payloads: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).withColumn("accepted", reason.isNull())
 
 
-def ingested_ids(spark: SparkSession, catalog: DataFrame, snapshots: str) -> DataFrame:
-    """Ids of the catalog and of the snapshots that earlier runs committed."""
-    from shelfscope.sources import fs
-    from shelfscope.sources.snapshots import read_snapshots
+def last_id(spark: SparkSession, catalog: DataFrame, snapshots: str) -> int:
+    """Where the next run goes on: the greatest id that earlier runs have dealt with.
 
-    ids = catalog.select("app_id")
-    if any(name.startswith("snapshot_date=") for name in fs.subfolders(spark, snapshots)):
-        ids = ids.unionByName(read_snapshots(spark, snapshots).select("app_id"))
-    return ids
+    Committed days keep it in their records, so no snapshot is read. Only as long as no run has
+    recorded a cursor, the ids of ``catalog`` count too.
+    """
+    from shelfscope.sources.snapshots import commits
+
+    records = list(commits(spark, snapshots).values())
+    found = [r.get("cursor") or r["greatest_id"] or 0 for r in records]
+    if not any("cursor" in r for r in records):
+        found.append(resume_cursor(catalog).first()[0])
+    return max(found)
 
 
 def ingest_daily_batch(spark: SparkSession, listed: DataFrame, catalog: DataFrame,
@@ -113,7 +117,8 @@ def ingest_daily_batch(spark: SparkSession, listed: DataFrame, catalog: DataFram
     ``outcomes/`` (parquet, one ``day=`` partition each). Quarantine and outcomes are
     written first and the snapshot last: its committed write is what marks the day done.
     A day already done is not run again; its recorded outcomes are returned. The next day
-    goes on after the greatest id in ``catalog`` and in the snapshots under ``folder``.
+    goes on after the greatest id in ``catalog`` and in the snapshots under ``folder``, which
+    the snapshots' commit records hold.
     """
     from shelfscope.sources.snapshots import (
         day_committed, encode_snapshot_rows, write_snapshot_once)
@@ -122,7 +127,9 @@ def ingest_daily_batch(spark: SparkSession, listed: DataFrame, catalog: DataFram
     snapshots, part = f"{root}/snapshots", f"day={day.isoformat()}"
     outcomes_dir, quarantine_dir = f"{root}/outcomes/{part}", f"{root}/quarantine/{part}"
     if not day_committed(spark, snapshots, day):
-        batch = next_fetch_batch(listed, ingested_ids(spark, catalog, snapshots), n)
+        cursor = last_id(spark, catalog, snapshots)
+        done = spark.range(cursor, cursor + 1).withColumnRenamed("id", "app_id")
+        batch = next_fetch_batch(listed, done, n)
         result = batch_outcomes(batch, payloads).persist()
         try:
             result.filter(~F.col("accepted")).select(
@@ -132,7 +139,7 @@ def ingest_daily_batch(spark: SparkSession, listed: DataFrame, catalog: DataFram
                 "overwrite").parquet(outcomes_dir)
             accepted = result.filter(F.col("accepted"))
             encoded = encode_snapshot_rows(accepted).withColumn("snapshot_date", F.lit(day))
-            write_snapshot_once(spark, encoded, snapshots, day)
+            write_snapshot_once(spark, encoded, snapshots, day, cursor)
         finally:
             result.unpersist()
     outcomes = spark.read.parquet(outcomes_dir)
@@ -150,7 +157,7 @@ def ingest_until_caught_up(spark: SparkSession, listed: DataFrame, payloads: Dat
     """
     runs, nothing = [], listed.select("app_id").limit(0)
     while True:
-        cursor = resume_cursor(ingested_ids(spark, nothing, f"{folder}/snapshots")).first()[0]
+        cursor = last_id(spark, nothing, f"{folder}/snapshots")
         pending = listed.filter(F.col("app_id") > cursor).count()
         if not pending:
             break

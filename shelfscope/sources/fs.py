@@ -5,6 +5,8 @@ Paths may live on any file system Spark can write to (HDFS, object stores, local
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import SparkSession
 
 
@@ -45,7 +47,33 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
 
 
 def files(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the visible files directly inside ``folder``."""
+    """Names of the visible files directly inside ``folder`` (empty when it does not exist)."""
     p, fs = _path(spark, folder)
+    if not fs.exists(p):
+        return []
     names = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
     return sorted(n for n in names if n[0] not in "._")
+
+
+def write_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Write a small JSON record as one file, in place of an earlier one."""
+    p, fs = _path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(json.dumps(record).encode())
+    finally:
+        out.close()
+
+
+def read_record(spark: SparkSession, path: str) -> dict | None:
+    """A record written by :func:`write_record`; None if it is missing or was cut short."""
+    p, fs = _path(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    except ValueError:
+        return None
+    finally:
+        stream.close()

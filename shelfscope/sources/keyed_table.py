@@ -1,58 +1,123 @@
-"""A table keyed by one column, merged in batches: the newest row per key wins.
+"""A table keyed by one or more columns and kept in versions, merged in batches.
 
-Each merge writes a new version folder ``<root>/version=<k>`` and only a committed version
-(one with ``_SUCCESS``) is ever read, so a failed merge leaves the previous version in
-place and can simply be rerun. Merging is ``max(order)`` per key, which is associative and
-idempotent: batches may arrive in any order or twice and give the same table.
+Rows lie in buckets by a hash of their key. A merge rewrites only the buckets that its batch
+touches, into the folder of the new version; a small record then names, for every bucket, the
+version whose files hold it. A version exists once its record is whole, so a failed merge
+leaves the version before it in place and can simply be rerun. Buckets that two versions share
+need not be read to compare them.
+
+Merging keeps the greatest row by ``order`` of each key, which is associative and idempotent:
+batches may arrive in any order or twice and give the same table.
+
+    <root>/rows/version=<v>/bucket=<b>/   rows of a bucket, as version v wrote them
+    <root>/versions/<v>.json              schema, label and the version of each bucket
+    <root>/batches/<v>-<id>/              rows of one merge, dealt into buckets
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfscope.sources import fs
 
+BUCKET, VERSION = "_bucket", "_version"
+
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, root: str, key, order: tuple[str, ...] = ()):
-        self.spark, self.root, self.key, self.order = spark, root.rstrip("/"), key, order
+    """Choose ``buckets`` so that one of them is a comfortable task; a table keeps its number."""
+
+    def __init__(self, spark: SparkSession, root: str, key, order: tuple[str, ...] = (), buckets: int = 16):
+        self.spark, self.root, self.order, self.buckets = spark, root.rstrip("/"), order, buckets
+        self.key = (key,) if isinstance(key, str) else tuple(key)
 
-    def _versions(self) -> list[int]:
-        names = fs.subfolders(self.spark, self.root)
-        done = [int(n.split("=", 1)[1]) for n in names if n.startswith("version=")
-                and fs.committed(self.spark, f"{self.root}/{n}")]
-        return sorted(done)
+    def versions(self) -> list[int]:
+        """All committed versions, oldest first."""
+        numbers = sorted(int(name.removesuffix(".json")) for name in fs.files(self.spark, f"{self.root}/versions"))
+        return [v for v in numbers if self.manifest(v)]
 
     def current_version(self) -> int | None:
-        versions = self._versions()
-        return versions[-1] if versions else None
+        for name in sorted(fs.files(self.spark, f"{self.root}/versions"), key=lambda n: -int(n.removesuffix(".json"))):
+            if self.manifest(v := int(name.removesuffix(".json"))):
+                return v
+        return None
+
+    def manifest(self, version: int) -> dict | None:
+        return fs.read_record(self.spark, f"{self.root}/versions/{version}.json")
 
-    def read(self) -> DataFrame | None:
-        """The latest committed version, or None before the first merge."""
-        v = self.current_version()
-        return None if v is None else self.spark.read.parquet(f"{self.root}/version={v}")
+    def _load(self, manifest: dict, buckets: list[str]) -> DataFrame:
+        """Rows of some buckets of a version, with their bucket and the version that wrote them."""
+        schema = T.StructType.fromJson(manifest["schema"])
+        own = schema.add(VERSION, T.IntegerType()).add(BUCKET, T.IntegerType())
+        if not buckets:
+            return self.spark.createDataFrame([], own)
+        paths = [f"{self.root}/rows/{VERSION}={manifest['buckets'][b]}/{BUCKET}={b}" for b in buckets]
+        return self.spark.read.schema(own).option("basePath", f"{self.root}/rows").parquet(*paths)
 
-    def merge(self, batch: DataFrame) -> DataFrame:
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """A version, by default the latest, or None before the first merge."""
+        version = self.current_version() if version is None else version
+        if version is None:
+            return None
+        manifest = self.manifest(version)
+        return self._load(manifest, list(manifest["buckets"])).drop(BUCKET, VERSION)
+
+    def changed_rows(self) -> DataFrame:
+        """Rows of the buckets that each version wrote, and of the same buckets before it.
+
+        Adds ``version`` and ``is_new``. Comparing versions takes no other rows: all others are
+        in files that both versions name.
+        """
+        before, pairs, latest = {}, [], None
+        for v in self.versions():
+            latest = self.manifest(v)
+            for bucket, writer in latest["buckets"].items():
+                if writer == v and before:
+                    pairs.append((v, int(bucket), v, True))
+                    if bucket in before:
+                        pairs.append((v, int(bucket), before[bucket], False))
+            before = latest["buckets"]
+        if latest is None:
+            raise ValueError(f"no version below {self.root}")
+        schema = T.StructType.fromJson(latest["schema"]).add(VERSION, T.IntegerType()).add(BUCKET, T.IntegerType())
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/rows")
+        wanted = self.spark.createDataFrame(pairs, f"version int, {BUCKET} int, {VERSION} int, is_new boolean")
+        return rows.join(wanted, [BUCKET, VERSION]).drop(BUCKET, VERSION)
+
+    def merge(self, batch: DataFrame, label: str | None = None) -> DataFrame:
         """Merge a batch; returns the new version as read back from storage."""
         from shelfscope.plans.current_catalog import latest_per_key
 
-        existing = self.read()
-        rows = batch if existing is None else existing.unionByName(batch)
-        merged = latest_per_key(rows, self.key, self.order)
-        v = (self.current_version() or 0) + 1
-        merged.write.mode("overwrite").parquet(f"{self.root}/version={v}")
-        return self.read()
+        return self._write(latest_per_key(batch, self.key, self.order), label, lambda old, new: latest_per_key(
+            old.unionByName(new).repartition(BUCKET), (BUCKET, *self.key), self.order))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Replace the rows of the keys present in ``rows`` (for running totals)."""
-        existing = self.read()
-        if existing is None:
-            merged = rows
-        else:
-            keys = [self.key] if isinstance(self.key, str) else list(self.key)
-            merged = existing.join(rows.select(*keys).distinct(), keys, "left_anti"
-                                   ).unionByName(rows)
-        v = (self.current_version() or 0) + 1
-        merged.write.mode("overwrite").parquet(f"{self.root}/version={v}")
-        return self.read()
+        return self._write(rows, label, lambda old, new: old.join(
+            new.select(BUCKET, *self.key).distinct(), [BUCKET, *self.key], "left_anti").unionByName(new).repartition(BUCKET))
+
+    def _write(self, rows: DataFrame, label: str | None, combine) -> DataFrame:
+        version = self.current_version()
+        manifest = self.manifest(version) if version else {"buckets": {}}
+        following = max([0, *[int(n.removesuffix(".json")) for n in fs.files(
+            self.spark, f"{self.root}/versions")]]) + 1
+
+        # The batch is stored by bucket, so its folders tell which buckets it touches.
+        staged = f"{self.root}/batches/{following}-{uuid.uuid4().hex}"
+        dealt = rows.withColumn(BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
+        dealt.repartition(BUCKET).write.partitionBy(BUCKET).parquet(staged)
+        touched = [name.split("=")[1] for name in fs.subfolders(self.spark, staged) if "=" in name]
+
+        if touched:
+            new = self.spark.read.schema(dealt.schema).parquet(staged)
+            held = [b for b in touched if b in manifest["buckets"]]
+            whole = combine(self._load(manifest, held).drop(VERSION), new) if held else new.repartition(BUCKET)
+            whole.write.partitionBy(BUCKET).mode("overwrite").parquet(
+                f"{self.root}/rows/{VERSION}={following}")
+        fs.write_record(self.spark, f"{self.root}/versions/{following}.json", {
+            "label": label, "schema": rows.schema.jsonValue(),
+            "buckets": {**manifest["buckets"], **{b: following for b in touched}}})
+        return self.read(following)
