@@ -16,7 +16,6 @@ result. An empty table gives an empty result. Of the input only ``doc_id`` and `
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -87,15 +86,20 @@ def _runs(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def known_runs(spark: SparkSession, notices: list[Notice]) -> DataFrame:
-    """(gram, notice, place): where the notices have which run of words."""
-    rows = []
+    """(gram, notice, place): where the notices have which run of words.
+
+    It is made from Arrow data, whose size Spark knows: so the join with all runs of the texts
+    sends this table to every task as long as it is small, and deals out both sides beyond that.
+    """
+    tables = []
     for k, notice in enumerate(notices):
         own = pa.array([notice.text])
         hashes, _, counts = _runs(own, _votes_by(notice))
         if counts[0] < SHORT:
             raise ValueError(f"a notice needs two words: {notice.text!r}")
-        rows += [(int(h), k, i) for i, h in enumerate(hashes.astype(np.int64))]
-    return spark.createDataFrame(rows, "gram long, notice int, place int")
+        tables.append(pa.table({
+            "gram": hashes.astype(np.int64), "notice": np.full(len(hashes), k), "place": np.arange(len(hashes))}))
+    return spark.createDataFrame(pa.concat_tables(tables))
 
 
 def _votes_by(notice: Notice) -> int:
@@ -141,12 +145,12 @@ def find_notices(docs: DataFrame, notices: list[Notice]) -> DataFrame:
                 F.collect_set("place").alias("places"), F.max("n_words").alias("n_words"),
                 F.count(F.lit(1)).alias("n")), "license-votes")
 
-    about = spark.createDataFrame(
-        [(k, n.label, float(n.share), size, size - _votes_by(n) + 1,
-          0 if n.share == 1 else max(1, round((LONGER - 1) * size)))
-         for k, n in enumerate(notices)
-         for size in [len(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", n.text))]],
-        "notice int, label string, least double, size int, runs int, slack int")
+    sizes = [int(_runs(pa.array([n.text]), SHORT)[2][0]) for n in notices]
+    about = spark.createDataFrame(pa.Table.from_pylist([
+        {"notice": k, "label": n.label, "least": float(n.share), "size": size,
+         "runs": size - _votes_by(n) + 1,
+         "slack": 0 if n.share == 1 else max(1, round((LONGER - 1) * size))}
+        for k, (n, size) in enumerate(zip(notices, sizes))]))
     along = Window.partitionBy(*row, "notice").orderBy("diagonal")
     near = F.col("diagonal") - F.lag("diagonal").over(along) <= F.col("slack")
     spans = votes.filter("notice is not null").join(about, "notice").withColumn(
