@@ -118,7 +118,7 @@ def backfill_from_legacy_catalog(spark: SparkSession, root: str) -> DataFrame:
     return store(complete_catalog(current, repair_shifted_catalog(spark, root)), "completed-catalog")
 
 
-def current_catalog_changes(spark: SparkSession, root: str) -> DataFrame:
+def current_catalog_changes(spark: SparkSession, root: str, buckets: int = 8) -> DataFrame:
     """Keep a version of the current catalog for each day of first and later fetches, and compare them.
 
     Fetches of one time are of one day, so bodies settle ties before the day is merged.
@@ -131,7 +131,7 @@ def current_catalog_changes(spark: SparkSession, root: str) -> DataFrame:
         "price")
     daily = store(latest_per_key(accepted, ("day", "app_id")).drop("body").repartition("day").sortWithinPartitions(
         "day"), "daily-products")
-    table = KeyedTable(spark, fresh_dir(spark, "catalog-versions"), "app_id", ("fetched_at",))
+    table = KeyedTable(spark, fresh_dir(spark, "catalog-versions"), "app_id", ("fetched_at",), buckets)
     days = [row["day"] for row in daily.select("day").distinct().orderBy("day").collect()]
     for day in days or [None]:
         table.merge(daily.filter(F.col("day") == F.lit(day)).drop("day"), day and day.isoformat())

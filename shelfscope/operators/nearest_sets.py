@@ -3,8 +3,9 @@
 Each set's items are put in a random order that is the same for all sets, and the sets are
 sorted by these lists. Two sets begin with the same item with a probability of their Jaccard
 index, so the more similar they are, the closer they tend to lie. Each set is compared with its
-``reach`` neighbours on both sides, in several such orders. The work is fixed per set, however
-common its items are. Similarities are exact; now and then a similar set is missed.
+``reach`` neighbours on both sides, in several such orders, and then with the sets most similar
+to those it found. The work is fixed per set, however common its items are. Similarities are
+exact; now and then a similar set is missed.
 
 Equal sets are one set with several owners, so a large group of them takes no more room in
 the orders than a single one.
@@ -20,12 +21,24 @@ from shelfscope.session import store
 LEADING = 5  # items of a list that are compared when sorting
 
 
-def _similarity(a: Column, b: Column) -> Column:
-    common = F.size(F.array_intersect(a, b))
-    return common / (F.size(a) + F.size(b) - common)
+def _best(rows: DataFrame, k: int) -> DataFrame:
+    """(key, items, near): the ``k`` most similar sets among those listed in all rows of a key.
 
+    ``rows`` has ``key``, ``items`` and ``around``, a short list of other sets.
+    """
+    def compare(x: Column) -> Column:
+        common = F.size(F.array_intersect("items", x["items"]))
+        return F.struct((-common / (F.size("items") + F.size(x["items"]) - common)).alias("less"),
+                        x["key"].alias("key"), x["items"].alias("items"))
+
+    compared = F.filter(F.transform(F.filter("around", lambda x: x["key"] != F.col("key")), compare),
+                        lambda x: x["less"] < 0)
+    best = lambda found: F.slice(F.array_sort(F.array_distinct(found)), 1, k)
+    return rows.select("key", "items", best(compared).alias("near")).groupBy("key").agg(
+        F.first("items").alias("items"), best(F.flatten(F.collect_list("near"))).alias("near"))
 
-def nearest_sets(items: DataFrame, k: int = 10, orders: int = 16, reach: int = 10) -> DataFrame:
+
+def nearest_sets(items: DataFrame, k: int = 10, orders: int = 10, reach: int = 10) -> DataFrame:
     """(id, rank, other, similarity): the ``k`` owners of the most similar sets for every id.
 
     ``items`` has ``id`` and ``items``, an array of longs. Ties go to the smaller id. An empty
@@ -41,16 +54,18 @@ def nearest_sets(items: DataFrame, k: int = 10, orders: int = 16, reach: int = 1
         "path", F.slice(F.array_sort(F.transform("items", lambda x: F.xxhash64(x, F.col("order")))), 1, LEADING))
     placed = listed.repartitionByRange("order", "path").withColumn("part", F.spark_partition_id())
     along = Window.partitionBy("part").orderBy("order", "path", "key").rowsBetween(-reach, reach)
-    around = F.collect_list(F.struct("key", "items")).over(along)
-    scored = F.transform(F.filter("around", lambda x: x["key"] != F.col("key")), lambda x: F.struct(
-        (-_similarity(F.col("items"), x["items"])).alias("less"), x["key"].alias("other")))
-    nearest = placed.withColumn("around", around).select("key", F.inline(F.slice(F.array_sort(
-        F.filter(scored, lambda x: x["less"] < 0)), 1, k))).groupBy("key", "other").agg(F.first("less").alias("less"))
-    ranked = nearest.withColumn("n", F.row_number().over(
-        Window.partitionBy("key").orderBy("less", "other"))).filter(F.col("n") <= k)
+    near = store(_best(placed.withColumn("around", F.collect_list(F.struct("key", "items")).over(along)), k), "near")
+
+    # Sets that are similar to a similar set are often similar too.
+    listed = near.select("key", "items", F.explode("near.key").alias("other"))
+    further = listed.join(near.select(F.col("key").alias("other"), F.col("near").alias("around")), "other")
+    near = _best(further.select("key", "items", "around").unionByName(
+        near.select("key", "items", F.col("near").alias("around"))), k)
 
     # The best owners for a whole set; each of its own owners then leaves itself out.
-    others = ranked.join(sets.select(F.col("key").alias("other"), "ids"), "other").select("key", "less", "ids")
+    others = near.select("key", F.inline(F.transform("near", lambda x: F.struct(
+        x["less"].alias("less"), x["key"].alias("other")))))
+    others = others.join(sets.select(F.col("key").alias("other"), "ids"), "other").select("key", "less", "ids")
     own = sets.select("key", F.lit(-1.0).alias("less"), "ids")
     best = others.unionByName(own).select("key", "less", F.explode("ids").alias("other")).groupBy("key").agg(
         F.slice(F.array_sort(F.collect_list(F.struct("less", "other"))), 1, k + 1).alias("best"))

@@ -8,6 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from shelfscope.jobs.analysis import similar_products
 from shelfscope.jobs.current import current_rows
 from shelfscope.operators.nearest_sets import nearest_sets
 from shelfscope.plans.legacy_repair import COMPLETED, complete_catalog, repair_shifted_rows
@@ -114,3 +115,15 @@ def test_similar_products_come_close_to_the_true_best(spark):
         places.setdefault(r.id, []).append((-r.similarity, r.other))
     assert all(p == sorted(p) for p in places.values()) and not {len(sets) - 1, len(sets) - 2} & places.keys()
     assert nearest_sets(items.limit(0)).count() == 0
+
+
+def test_stored_products_meet_their_true_best(spark, data_dir):
+    kinds = ("genres", "categories", "developers", "publishers")
+    stored = current_rows(spark, f"{data_dir}/odd", *kinds).collect()
+    sets = {r.app_id: {(k, x) for k in kinds for x in r[k] or []} for r in stored}
+    share = lambda a, b: len(a & b) / (len(a | b) or 1)
+    rows = similar_products(spark, f"{data_dir}/odd").collect()
+    assert all(abs(r.similarity - share(sets[r.app_id], sets[r.similar_app_id])) < 1e-12 for r in rows)
+    some = sorted(sets)[::9]
+    best = sum(sum(sorted((share(sets[i], sets[j]) for j in sets if i != j), reverse=True)[:10]) for i in some)
+    assert sum(r.similarity for r in rows if r.app_id in set(some)) >= 0.95 * best
