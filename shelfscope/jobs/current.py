@@ -18,12 +18,13 @@ def typed_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_rows(spark: SparkSession, root: str, *columns: str) -> DataFrame:
-    """The current catalog with all typed columns, or only ``columns`` when given.
+    """The current catalog with all typed and helper columns, or only ``columns`` when given.
 
     Naming the columns an analysis reads keeps the others out of the per-app aggregate,
     so they are neither extracted from the bodies nor shuffled.
     """
-    return C.current_products(payloads(spark, root), *(columns or TYPED_COLUMNS))
+    return C.current_products(payloads(spark, root), *(
+        columns or (*TYPED_COLUMNS, *(c for c in P.EXTRA_COLUMNS if c != "body"))))
 
 
 def build_typed_catalog(spark: SparkSession, root: str) -> DataFrame:

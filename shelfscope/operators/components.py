@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.session import store
+from shelfscope.session import discard, store
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     state, round_ = None, 0
     while (now := links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("v", "m"))).first()) != state:
         state, round_ = now, round_ + 1
-        links = store(_small_star(_large_star(links)), "edges")
+        before, links = links, store(_small_star(_large_star(links)), "edges")
+        discard(before)
         log.info("components round %d: %d edges", round_, now[0])
     ids = nodes.select("id").unionByName(edges.select(F.explode(F.array("src", "dst")).alias("id")))
     return ids.filter(F.col("id").isNotNull()).distinct().join(

@@ -5,11 +5,15 @@ from __future__ import annotations
 import shutil
 import tempfile
 import uuid
+import weakref
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscope.sources import fs
+
 SETTING = "spark.checkpoint.dir"
+_stored: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -70,7 +74,16 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(CLEAN_UP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _stored[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`store` wrote in this session, once nothing reads them any more."""
+    for table in tables:
+        if path := _stored.pop(table, None):
+            fs.remove(table.sparkSession, path)
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -33,6 +33,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder and all in it."""
+    p, fs = _path(spark, folder)
+    fs.delete(p, True)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     p, fs = _path(spark, folder)
     fs.mkdirs(p)
