@@ -1,17 +1,15 @@
-"""Near-duplicate documents: an exact Jaccard join on word shingles with PartEnum signatures.
+"""Near-duplicate documents: an exact Jaccard join on word shingles by signatures of their sets.
 
 Two texts link when their sets of five-word shingles have a Jaccard similarity of at least
-0.75. Such sets are of similar size and differ in few shingles. So the domain of shingles is
-cut into parts, as many for all sets of one size band, and each part enumerates a signature:
-the hash of what a set has in that part. Sets that differ in k shingles disagree in k parts
-at most, hence k + 1 signatures suffice to share one. A set uses its k + 1 rarest, by shingle
-counts over the whole corpus, so passages that many documents share rarely bring them
-together. A set near the lower edge of its band also signs in the band below.
+0.75. Then at most a quarter of either set is missing in the other one. So each set signs with
+a quarter of its shingles and one more, and if all sets choose them in one order, two linked sets
+share a signature. The order is by rarity, by shingle counts over the whole corpus, so passages
+that many documents share do not bring them together unless they make up most of them.
 
 Equal sets are treated as one. Sets that share a signature are not compared all with all:
-each is first compared with the smallest set beside it. Only sets that are still in
-different components are then compared with each other. Every comparison is exact, on whole
-texts, and no link between different components is left out.
+each is first compared with a hub, the set beside it that shares most with others. Only sets
+that are still in different components are then compared with each other. Every comparison is
+exact, on whole texts, and no link between different components is left out.
 
 Null and blank texts have no shingles and link with nothing, not with each other. A text of
 fewer than five words is one shingle. Repeated rows are equal texts. An empty table gives an
@@ -29,12 +27,10 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.words import by_size, mix, shingles, split_words
 from shelfscope.operators.components import connected_components
-from shelfscope.session import ship_package, store
+from shelfscope.session import discard, ship_package, store
 
 WORDS = 5
-COUNTED = 1 << 16
-SMALL = 64  # sets below this size have a part for every shingle
-BAND = 4  # each further band reaches to this times its lower edge
+COUNTED = 1 << 18
 FILTER_BITS = 1 << 23
 PROFILE = 4096
 PARITY = [f"parity{k}" for k in range(8)]
@@ -64,42 +60,23 @@ def _rarity(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["slot", "n"])
 
     rows = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(
-        F.sum("n").alias("n")).collect()
+        F.sum("n").alias("n")).toArrow()
     counts = np.zeros(COUNTED)
-    counts[[r.slot for r in rows]] = [r.n for r in rows]
+    counts[rows["slot"].to_numpy()] = rows["n"].to_numpy()
     usual = max(1.0, float(np.median(counts)))
     return np.maximum(0, np.round(4 * np.log2(np.maximum(counts, 1) / usual))).astype(np.uint64)
 
 
 def signatures(own: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    """The signatures of a sorted set of shingles."""
-    size, found = len(own), []
-    edge = 1  # lower edge of the set's band
-    while size >= (upper := SMALL if edge == 1 else edge * BAND):
-        edge, below = upper, edge
-    bands = [(edge, size // 3)]
-    if edge > 1 and 3 * size <= 4 * (edge - 1):  # a partner may be in the band below
-        bands.append((below, (size + edge - 1) // 7))
-    slots = rarity[(own % np.uint64(COUNTED)).astype(np.int64)]
-    for low, differ in bands:
-        if low == 1:
-            parts, starts = own, np.arange(size)
-            content, rank = mix(own), slots
-        else:
-            parts = (own >> np.uint64(20)) % np.uint64(low * BAND * 2 // 3)
-            order = np.argsort(parts, kind="stable")
-            parts = parts[order]
-            starts = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1]]))
-            content = np.add.reduceat(mix(own[order]), starts)
-            rank = np.minimum.reduceat(slots[order], starts)
-        content = mix(content + np.uint64(low))
-        rare_first = (rank << np.uint64(56)) | (content >> np.uint64(8))
-        found.append(content[np.argsort(rare_first, kind="stable")[:differ + 1]])
-    return np.concatenate(found)
+    """The signatures of a sorted set of shingles, rarest first: a quarter of them, and one more."""
+    content = mix(own)
+    rank = rarity[(own % np.uint64(COUNTED)).astype(np.int64)]
+    order = np.argsort((rank << np.uint64(56)) | (content >> np.uint64(8)))
+    return content[order[:len(own) // 4 + 1]]
 
 
 def _signed(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """(key, signature) of every distinct set, at most once per task."""
+    """(key, signature, place) of every distinct set, at most once per task."""
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,13 +85,14 @@ def _signed(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
             new = {k: s for s in sets if (k := set_key(s)) is not None and k not in done}
             done.update(new)
             lists = [signatures(s, shared.value) for s in new.values()]
+            sizes = [len(x) for x in lists]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(np.fromiter(new, np.int64, len(new)), [len(x) for x in lists])
-                          if new else np.zeros(0, np.int64)),
-                 pa.array(np.concatenate([np.zeros(0, np.uint64), *lists]).astype(np.int64))],
-                ["key", "signature"])
+                [pa.array(np.repeat(np.array(list(new), np.int64), sizes)),
+                 pa.array(np.concatenate([np.zeros(0, np.uint64), *lists]).astype(np.int64)),
+                 pa.array(np.concatenate([np.zeros(0, np.int32), *[np.arange(n, dtype=np.int32) for n in sizes]]))],
+                ["key", "signature", "place"])
 
-    return docs.select("text").mapInArrow(sign, "key long, signature long")
+    return docs.select("text").mapInArrow(sign, "key long, signature long, place int")
 
 
 def profile(own: np.ndarray) -> bytes:
@@ -237,28 +215,35 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     rows = store(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
         measure, "doc_id long, text_key long, set_key long, n_shingles long"), "shingle-sets")
 
-    # Signatures that different sets share, with the smallest set beside each. Near copies
-    # share most of theirs; signatures of the same sets are one, named for all of these sets.
+    # Signatures that different sets share. Near copies share most of theirs; signatures of the
+    # same sets are one, named for all of these sets.
     beside = Window.partitionBy("signature")
     once = _signed(docs, _rarity(docs)).withColumn(
         "before", F.lag("key").over(beside.orderBy("key"))).filter(
             F.col("before").isNull() | (F.col("before") < F.col("key")))
     shared = store(once.withColumns({
-        "least": F.min("key").over(beside), "most": F.max("key").over(beside),
+        "least": F.min("key").over(beside), "most": F.max("key").over(beside), "sets": F.count("key").over(beside),
         "all": F.bit_xor(F.xxhash64("key")).over(beside)}
     ).filter(F.col("least") < F.col("most")).select(
-        F.xxhash64("least", "most", "all").alias("signature"), "key", "least"
-    ).groupBy("signature", "key", "least").agg(F.count(F.lit(1)).alias("n")), "shared-signatures")
+        F.xxhash64("least", "most", "all").alias("signature"), "key", "sets", "place"
+    ).groupBy("signature", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.first("sets").alias("sets"), F.min("place").alias("place")), "shared-signatures")
     texts = store(_texts(docs, shared.select("key")), "candidate-texts")
 
-    # The smallest set beside it most often is likely the first of a set's near copies.
-    first = shared.filter(F.col("key") > F.col("least")).groupBy(F.col("key").alias("src"), "least").agg(
-        F.sum("n").alias("n")).groupBy("src").agg(F.max_by("least", F.struct("n", "least")).alias("dst"))
+    # Many near copies of one text share more with it than with each other. It is the set that
+    # shares most signatures with most sets, so each set is compared with such a hub first.
+    hubs = shared.groupBy("key").agg(F.sum(F.col("n") * F.col("sets")).alias("weight"))
+    weighed = shared.join(hubs, "key")
+    hub = weighed.groupBy("signature").agg(F.max_by("key", F.struct("weight", "key")).alias("hub"))
+    first = weighed.join(hub, "signature").filter(F.col("key") != F.col("hub")).groupBy(
+        F.col("key").alias("src"), "hub").agg(F.sum("n").alias("n")).groupBy("src").agg(
+            F.max_by("hub", F.struct("n", "hub")).alias("dst"))
     links = store(_linked(_possible(first, texts, percent), texts, percent), "links")
     labels = store(connected_components(shared.select(F.col("key").alias("id")), links), "labels")
 
-    # Sets that share a signature but no component yet.
-    labelled = shared.select("signature", "key").join(
+    # Sets that share a signature but no component yet. At the first signature that two linked
+    # sets share, all that they have in common is still to come in both orders.
+    labelled = shared.select("signature", "key", "place").join(
         labels.withColumnRenamed("id", "key"), "key")
     divided = labelled.groupBy("signature").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).filter(
@@ -269,26 +254,30 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         F.col(c).alias(f"_{c}") for c in left.columns if c != "signature"])
     sizes = F.col("size") + F.col("_size")
     differ = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"_{c}"))) for c in PARITY), F.lit(0))
+    to_come = F.least(F.col("size") - F.col("place"), F.col("_size") - F.col("_place"))
     second = left.join(other, "signature").filter(
         (F.col("component") < F.col("_component"))
+        & ((100 + percent) * to_come >= percent * sizes)
         & (100 * F.least("size", "_size") >= percent * F.greatest("size", "_size"))
         & ((100 + percent) * differ <= (100 - percent) * sizes)
     ).select(F.col("key").alias("src"), F.col("_key").alias("dst")).distinct()
     possible = store(_possible(second, texts, percent), "possible-links")
+    discard(left, shared)
 
     # Comparing each set with the likeliest other joins most near copies; then those still
     # apart are compared.
     nearest = possible.groupBy("src").agg(F.min_by("dst", F.struct("differ", "dst")).alias("dst"))
-    links = store(links.unionByName(_linked(nearest, texts, percent)), "links")
-    labels = store(connected_components(labels.select("id"), links), "labels")
-    side = lambda name: labels.select(F.col("id").alias(name), F.col("component").alias(f"{name}_in"))
+    more = store(links.unionByName(_linked(nearest, texts, percent)), "links")
+    joined = store(connected_components(labels.select("id"), more), "labels")
+    side = lambda name: joined.select(F.col("id").alias(name), F.col("component").alias(f"{name}_in"))
     apart = possible.join(side("src"), "src").join(side("dst"), "dst").filter(
         F.col("src_in") != F.col("dst_in")).select("src", "dst")
-    links = store(links.unionByName(_linked(apart, texts, percent)), "links")
-    labels = connected_components(labels.select("id"), links)
+    every = store(more.unionByName(_linked(apart, texts, percent)), "links")
+    components = store(connected_components(joined.select("id"), every), "labels")
+    discard(texts, possible, links, more, every, labels, joined)
 
     least = rows.filter(F.col("set_key").isNotNull()).groupBy("set_key").agg(
-        F.min("doc_id").alias("least")).join(labels, F.col("set_key") == F.col("id"), "left").select(
+        F.min("doc_id").alias("least")).join(components, F.col("set_key") == F.col("id"), "left").select(
             "set_key", "least", F.coalesce("component", "set_key").alias("component"))
     smallest = least.groupBy("component").agg(F.min("least").alias("component_id"))
     found = least.join(smallest, "component").select(
