@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from shelfscope.llm.words import by_size, text_bytes
 from shelfscope.session import ship_package
@@ -33,6 +34,7 @@ from shelfscope.session import ship_package
 SLOTS = 1 << 13
 LONGEST = 3
 UNKNOWN = "und"
+PIECE = 20_000  # characters of a text that are judged at once
 
 # Letters in small form; all bytes that belong to no letter count as a blank.
 _FOLD = np.full(256, 0x20, np.uint32)
@@ -130,29 +132,61 @@ def train(labelled: DataFrame, per_language: int = 400) -> Model | None:
     return fit(rows, [name for name, own in taken.items() for _ in own])
 
 
-def identify(docs: DataFrame, model: Model | None) -> DataFrame:
-    """(doc_id, text_key, lang_pred, score) for every row; ``text_key`` is ``xxhash64(text)``."""
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text",
-                       F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+def _values(texts: pa.Array, model: Model) -> np.ndarray:
+    """The ridge values of every text and language, about 1 for a text's own one and else 0.
+
+    A very long text holds nearly all n-grams of every language, so it is cut into pieces and
+    gets the mean of their values.
+    """
+    pieces, of = [], []
+    for i, text in enumerate(texts.to_pylist()):
+        own = [text[k:k + PIECE] for k in range(0, len(text), PIECE)] if text else [""]
+        if len(own) > 1 and len(own[-1]) < PIECE // 2:
+            own[-2:] = [own[-2] + own[-1]]
+        pieces += own
+        of += [i] * len(own)
+    parts, marks = pa.array(pieces, pa.string()), model.landmarks.T.copy()
+    values = np.concatenate([presence(parts.slice(i, 256)) @ marks @ model.weights
+                             for i in range(0, len(parts), 256)])
+    total = np.zeros((len(texts), values.shape[1]))
+    np.add.at(total, of, values)
+    return total / np.bincount(of, minlength=len(texts))[:, None]
+
+
+def classify(rows: DataFrame, model: Model | None, *keep: str) -> DataFrame:
+    """The columns ``keep`` of every row with ``text``, then lang_pred, score and fit.
+
+    ``fit`` is the ridge value of the language that was chosen: about 1 for texts like the
+    learned ones and about 0 for texts in a language that was not learned, however many were.
+    """
+    rows = rows.select(*keep, F.col("text").alias("_text"), F.coalesce(
+        F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
     if model is None:
-        return rows.select("doc_id", "text_key", F.lit(UNKNOWN).alias("lang_pred"),
-                           F.lit(0.0).alias("score"))
-    ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+        return rows.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.lit(0.0).alias("fit"))
+    ship_package(rows.sparkSession)
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*shared.value.languages, UNKNOWN])
-        marks, weights = shared.value.landmarks.T.copy(), shared.value.weights
-        for batch in (p for b in batches for p in by_size(b, "text", 1 << 20)):
-            values = np.concatenate([presence(batch["text"].slice(i, 256)) @ marks @ weights
-                                     for i in range(0, batch.num_rows, 256)])
+        for batch in (p for b in batches for p in by_size(b, "_text", 1 << 20)):
+            values = _values(batch["_text"], shared.value)
             best = values.argmax(axis=1)
             odds = np.exp(4 * (values - values.max(axis=1, keepdims=True)))
-            letters = np.array(batch["letters"].to_pylist(), bool)
+            letters = np.array(batch["_letters"].to_pylist(), bool)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_key"],
+                [*[batch[c] for c in keep],
                  pa.array(names[np.where(letters, best, len(names) - 1)].tolist(), pa.string()),
-                 pa.array(np.where(letters, 1 / odds.sum(axis=1), 0.0).astype(np.float64))],
-                ["doc_id", "text_key", "lang_pred", "score"])
+                 pa.array(np.where(letters, 1 / odds.sum(axis=1), 0.0).astype(np.float64)),
+                 pa.array(np.where(letters, values.max(axis=1), 0.0).astype(np.float64))],
+                [*keep, "lang_pred", "score", "fit"])
+
+    result = StructType([*rows.select(*keep).schema, StructField("lang_pred", StringType()),
+                         StructField("score", DoubleType()), StructField("fit", DoubleType())])
+    return rows.mapInArrow(judge, result)
 
-    return rows.mapInArrow(classify, "doc_id long, text_key long, lang_pred string, score double")
+
+def identify(docs: DataFrame, model: Model | None) -> DataFrame:
+    """(doc_id, text_key, lang_pred, score, fit) for every row; ``text_key`` is ``xxhash64(text)``."""
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    return classify(rows, model, "doc_id", "text_key")

@@ -5,8 +5,8 @@ longest fitting rule decides. URLs without a rule are judged by two character mo
 of accepted and one of rejected URLs (those that rules decide). Each model predicts a
 character from the 0 to ``ORDER`` characters before it, blending shorter contexts into
 longer ones, so a context that was never seen falls back on its ending. The verdict is the
-difference of the log likelihoods per character, cut where the two known groups separate
-best.
+difference of the log likelihoods per character. It is cut where it separates known URLs best
+that the models were not trained on: one in ``FOLDS`` is held out for that.
 
 Every context has a count of its own, in a stored table that grows with the data. What a
 character adds to the score depends only on it and the ``ORDER`` characters before it, so the
@@ -31,6 +31,7 @@ from shelfscope.session import store
 ORDER = 4
 ALPHABET = 64
 STRENGTH = 4.0
+FOLDS = 4
 UNIT = 1e-9  # ratios are summed as whole multiples of this, so their order does not matter
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -65,9 +66,9 @@ def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
                       F.lit(None).cast("string"))
 
 
-def _padded(df: DataFrame) -> DataFrame:
-    """``_text``: host and path between marks for their start and end."""
-    return df.withColumn("_text", F.concat(
+def _padded(df: DataFrame, name: str = "_text") -> DataFrame:
+    """Adds host and path between marks for their start and end."""
+    return df.withColumn(name, F.concat(
         F.lit("^" * ORDER), F.translate(F.concat("host", "path"), CAPITALS, SMALL), F.lit("$")))
 
 
@@ -117,13 +118,17 @@ def _ratios(grams: DataFrame, model: DataFrame) -> DataFrame:
 
 def score(urls: DataFrame, model: DataFrame) -> DataFrame:
     """``urls`` with ``score``: mean log ratio per character, above 0 for accepted ones."""
-    padded = _padded(urls)
-    texts = store(padded.select("_text").distinct(), "url-texts")
+    name = "_text"
+    while name in map(str.lower, urls.columns):  # leave the columns of ``urls`` alone
+        name += "_"
+    padded = _padded(urls, name)
+    texts = store(padded.select(F.col(name).alias("_text")).distinct(), "url-texts")
     held = texts.select("_text", F.explode(_grams()).alias("gram"))
     ratios = store(_ratios(held.select("gram").distinct(), model), "url-ratios")
     scores = held.join(ratios, "gram").groupBy("_text").agg(
         (F.sum("ratio") * UNIT / F.count(F.lit(1))).alias("score"))
-    return padded.join(store(scores, "url-scores"), "_text").drop("_text")
+    scores = store(scores.withColumnRenamed("_text", name), "url-scores")
+    return padded.join(scores, name).drop(name)
 
 
 def best_cut(scored: DataFrame, width: float = 0.01, limit: int = 500) -> float:
@@ -140,10 +145,11 @@ def best_cut(scored: DataFrame, width: float = 0.01, limit: int = 500) -> float:
     if not goods or not bads:
         return float("-inf")
     best, cut, gain = 0.0, 0.0, 0.0
-    for r in sorted(rows, key=lambda r: r.step):
+    rows.sort(key=lambda r: r.step)
+    for r, following in zip(rows, [*rows[1:], rows[-1]]):
         gain += r.bad / bads - r.good / goods
-        if gain > best:
-            best, cut = gain, (r.step + 1) * width
+        if gain > best:  # cut midway to the next score
+            best, cut = gain, (r.step + 1 + following.step) / 2 * width
     return cut
 
 
@@ -155,7 +161,11 @@ def filter_urls(urls: DataFrame, rules: list[UrlRule]) -> DataFrame:
     allowed = F.col("rule").isin([r.name for r in rules if r.verdict == "allow"])
     labelled = named.filter(F.col("rule").isNotNull()).select(
         "host", "path", allowed.alias("accepted"))
-    scored = score(named, train(labelled))
-    cut = best_cut(scored.filter(F.col("rule").isNotNull()).withColumn("accepted", allowed))
+    held_out = F.pmod(F.xxhash64("host", "path"), F.lit(FOLDS)) == 0
+    scored = score(named, train(labelled.filter(~held_out)))
+    known = scored.filter(F.col("rule").isNotNull()).withColumn("accepted", allowed)
+    cut = best_cut(known.filter(held_out))
+    if cut == float("-inf"):  # too few known URLs to hold some out
+        cut = best_cut(known)
     return scored.withColumn("verdict", F.when(
         F.coalesce(allowed, F.col("score") >= cut), "allow").otherwise("block"))
