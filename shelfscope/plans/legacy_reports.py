@@ -15,6 +15,8 @@ Conventions shared by all reports:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -366,8 +368,19 @@ ORDER BY CompatibleGames DESC, WindowsCompatible ASC NULLS FIRST,
     }
 
 
-def run_sql_report(spark: SparkSession, raw: DataFrame, name: str,
-                   view: str = "catalog") -> DataFrame:
-    """Run one report's SQL form with ``raw`` exposed as ``view``."""
+def sql_reports(spark: SparkSession, raw: DataFrame) -> dict[str, DataFrame]:
+    """The SQL form of every report over ``raw``.
+
+    The statements read a view under a name of its own, which is gone once they are analysed.
+    """
+    view = f"catalog_{uuid.uuid4().hex}"
     raw.createOrReplaceTempView(view)
-    return spark.sql(report_sql(view)[name])
+    try:
+        return {name: spark.sql(statement) for name, statement in report_sql(view).items()}
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def run_sql_report(spark: SparkSession, raw: DataFrame, name: str) -> DataFrame:
+    """One report's SQL form over ``raw``."""
+    return sql_reports(spark, raw)[name]

@@ -59,12 +59,11 @@ MANIFEST_SCHEMA = "report string, form string, row_count bigint"
 PARALLEL_WRITES = 8
 
 
-def report_forms(spark: SparkSession, raw: DataFrame, view: str = "catalog"):
+def report_forms(spark: SparkSession, raw: DataFrame):
     """Yield (folder, form, DataFrame) for all 28 report forms over ``raw``."""
-    raw.select(*REPORT_COLUMNS).createOrReplaceTempView(view)
-    sql = R.report_sql(view)
+    sql = R.sql_reports(spark, raw.select(*REPORT_COLUMNS))
     for folder, name in REPORTS:
-        yield folder, "SQL", spark.sql(sql[name])
+        yield folder, "SQL", sql[name]
         frame = APPROX_IN_DATAFRAME_FORM.get(name, getattr(R, name))
         yield folder, "NonSQL", frame(raw)
 

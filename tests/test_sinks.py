@@ -121,3 +121,11 @@ def test_report_files_keep_blanks_around_texts(spark, tmp_path):
     back = spark.read.csv(path, schema="name string, n long", escape='"',
                           ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_reports_leave_views_of_the_session_alone(spark, data_dir):
+    spark.range(3).createOrReplaceTempView("catalog")
+    before = {t.name for t in spark.catalog.listTables()}
+    publish_reports(spark, daily_catalog(spark, f"{data_dir}/sf0.001"), _fresh(spark, "reports"))
+    assert spark.table("catalog").count() == 3 and {t.name for t in spark.catalog.listTables()} == before
+    spark.catalog.dropTempView("catalog")
