@@ -144,3 +144,27 @@ def description_list(v: Column) -> Column:
         F.transform(_descriptions(v), lambda d: F.try_variant_get(d, "$", "string")),
         F.array().cast("array<string>"),
     )
+
+
+def loose_integer(v: Column, kind: str) -> Column:
+    """An integer, or a text of digits within spaces, that fits ``kind`` ('int' or 'bigint')."""
+    text = F.trim(as_string(v))
+    return F.coalesce(F.when(is_integer(v), F.try_variant_get(v, "$", kind)),
+                      F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast(kind)))
+
+
+def loose_integer_array(v: Column) -> Column:
+    """An array of which every item reads as a :func:`loose_integer`; NULL otherwise."""
+    items = F.transform(as_array(v), lambda x: loose_integer(x, "bigint"))
+    return F.when(F.forall(items, lambda x: x.isNotNull()), items)
+
+
+def loose_boolean(v: Column) -> Column:
+    """true or false, also as text in any case."""
+    text = F.lower(as_string(v))
+    return F.coalesce(as_boolean(v), F.when(text.isin("true", "false"), text == "true"))
+
+
+def integer_text(v: Column) -> Column:
+    """The digits of an integral JSON number."""
+    return F.when(json_type(v) == "integer", F.variant_get(v, "$", "string"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.plans import current_catalog as C
-from shelfscope.plans import marker_words
+from shelfscope.plans import makers, marker_words, requirements
+from shelfscope.plans.catalog_history import price_index_by_day as price_index
 from shelfscope.schema import TYPED_COLUMNS
-from shelfscope.session import fresh_dir
+from shelfscope.session import fresh_dir, store
 from shelfscope.sources import payloads as P
-from shelfscope.sources.tables import payloads
+from shelfscope.sources.tables import all_responses, payloads
 
 
 def typed_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -108,3 +109,25 @@ def price_change_history(spark: SparkSession, root: str) -> DataFrame:
 def genre_marker_words(spark: SparkSession, root: str) -> DataFrame:
     """The words that set each genre's descriptions apart."""
     return marker_words.genre_marker_words(current_rows(spark, root, "genres", "short_description"))
+
+
+def merge_maker_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Every developer and publisher name with the maker it stands for."""
+    return makers.merge_maker_spellings(current_rows(spark, root, "developers", "publishers"))
+
+
+def typed_pc_requirements(spark: SparkSession, root: str) -> DataFrame:
+    """Memory and storage that products ask for, in GB."""
+    return requirements.typed_pc_requirements(
+        current_rows(spark, root, "pc_requirements_min", "pc_requirements_max"))
+
+
+def recover_loosely_typed_fields(spark: SparkSession, root: str) -> DataFrame:
+    """The current catalog with loosely typed fields filled in, written as a table."""
+    current = current_rows(spark, root, *TYPED_COLUMNS, "loosely_read")
+    return store(C.fill_loosely_typed(current), "recovered-catalog")
+
+
+def price_index_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """The store's price level per day, over first and later fetches."""
+    return price_index(all_responses(spark, root))

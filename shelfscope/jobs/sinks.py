@@ -15,6 +15,7 @@ from shelfscope.functions.dates import utc_day
 from shelfscope.jobs.current import current_rows, typed_rows
 from shelfscope.jobs.ingest import extract_app_ids
 from shelfscope.plans import ingest as I
+from shelfscope.plans.catalog_history import CatalogHistory
 from shelfscope.plans.current_catalog import catalog_changes, current_columns, latest_per_key
 from shelfscope.plans.legacy_repair import COMPLETED, complete_catalog, repair_shifted_rows
 from shelfscope.plans.publish import ReportRefresh, publish_reports
@@ -29,7 +30,7 @@ from shelfscope.sources.snapshots import (
     write_snapshot_once,
     write_snapshots,
 )
-from shelfscope.sources.tables import daily_catalog, payloads, read_table
+from shelfscope.sources.tables import all_responses, daily_catalog, payloads, read_table
 
 SNAPSHOT_COLUMNS = ("snapshot_date",) + FIELD_NAMES
 
@@ -123,10 +124,7 @@ def current_catalog_changes(spark: SparkSession, root: str, buckets: int = 8) ->
 
     Fetches of one time are of one day, so bodies settle ties before the day is merged.
     """
-    columns = ("app_id", "fetched_at", "http_status", "body")
-    responses = payloads(spark, root).select(*columns).unionByName(
-        read_table(spark, root, "refetches").select(*columns))
-    accepted = typed_catalog(responses, extras=True).select(
+    accepted = typed_catalog(all_responses(spark, root), extras=True).select(
         utc_day(F.col("fetched_at")).alias("day"), "app_id", "fetched_at", "body", "product_type", "product_name",
         "price")
     daily = store(latest_per_key(accepted, ("day", "app_id")).drop("body").repartition("day").sortWithinPartitions(
@@ -136,3 +134,10 @@ def current_catalog_changes(spark: SparkSession, root: str, buckets: int = 8) ->
     for day in days or [None]:
         table.merge(daily.filter(F.col("day") == F.lit(day)).drop("day"), day and day.isoformat())
     return catalog_changes(table)
+
+
+def catalog_history(spark: SparkSession, root: str) -> DataFrame:
+    """Build the history from the first fetches, then merge the later ones into it."""
+    history = CatalogHistory(spark, fresh_dir(spark, "catalog-history"))
+    history.add(payloads(spark, root))
+    return history.add(read_table(spark, root, "refetches"))

@@ -39,14 +39,15 @@ def current_catalog(typed_with_body: DataFrame) -> DataFrame:
     return latest_per_key(typed_with_body)
 
 
-def _latest_by_hash(typed: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """One row per app with its latest response, and whether different bodies tie for it.
+def _latest_by_hash(typed: DataFrame, columns: tuple[str, ...], per: tuple[str, ...] = ("app_id",)) -> DataFrame:
+    """One row per app, or per ``per``, with its latest response, and whether different bodies tie for it.
 
     Rows of one fetch time are told apart by a hash of the body. The greatest hash and the
     greatest complement belong to one body exactly if there is no tie.
     """
-    rows = typed.select("app_id", "fetched_at", F.xxhash64("body").alias("_hash"), *columns)
-    found = rows.groupBy("app_id").agg(
+    kept = dict.fromkeys(("app_id", "fetched_at", *per, *columns))
+    rows = typed.select(*kept, F.xxhash64("body").alias("_hash"))
+    found = rows.groupBy(*per).agg(
         F.max(F.struct("fetched_at", "_hash", *columns)).alias("row"),
         F.max(F.struct("fetched_at", F.bitwise_not("_hash").alias("_hash"))).alias("other"))
     return found.select("app_id", "row.fetched_at", *[f"row.{c}" for c in columns],
@@ -59,13 +60,23 @@ def current_products(responses: DataFrame, *columns: str) -> DataFrame:
     The result is stored. Only where different responses of an app have the same, latest fetch
     time are their bodies read again and compared.
     """
+    return latest_responses(responses, ("app_id",), *columns)
+
+
+def latest_responses(responses: DataFrame, per: tuple[str, ...], *columns: str) -> DataFrame:
+    """The latest accepted response for each ``per``: ("app_id",), ("app_id", "day") or
+    ("app_id", "fetched_at"). Otherwise as :func:`current_products`."""
+    def read(rows: DataFrame) -> DataFrame:
+        return typed_catalog(rows, extras=True).withColumn("day", utc_day(F.col("fetched_at")))
+
     columns = tuple(c for c in columns if c not in ("app_id", "fetched_at"))
-    latest = store(_latest_by_hash(typed_catalog(responses, extras=True), columns), "current-products")
+    latest = store(_latest_by_hash(read(responses), columns, per), "latest-responses")
     ties = latest.filter("tied").select("app_id", "fetched_at")
     if ties.isEmpty():
         return latest.drop("tied")
-    again = typed_catalog(responses.join(ties, ["app_id", "fetched_at"], "left_semi"), extras=True)
-    settled = latest_per_key(again.select("app_id", "fetched_at", "body", *columns)).drop("body")
+    again = read(responses.join(ties, ["app_id", "fetched_at"], "left_semi"))
+    settled = latest_per_key(again.select("app_id", "fetched_at", "body", *columns),
+                             ("app_id", "fetched_at"), ("body",)).drop("body")
     return latest.filter("not tied").drop("tied").unionByName(settled)
 
 
@@ -87,6 +98,19 @@ def catalog_changes(table: KeyedTable) -> DataFrame:
         *[f"{side}_{c}" for c in ("type", "name", "price") for side in ("old", "new")])
 
 
+def fill_loosely_typed(current: DataFrame) -> DataFrame:
+    """The current catalog with NULL fields filled from values sent in another JSON type.
+
+    ``recovered`` names the fields filled this way, in column order.
+    """
+    fields = current.schema["loosely_read"].dataType.names
+    fills = {c: F.col(c).isNull() & F.col(f"loosely_read.{c}").isNotNull() for c in fields}
+    recovered = F.array_compact(F.array(*[F.when(fills[c], F.lit(c)) for c in fields]))
+    return current.select(
+        *[F.coalesce(c, f"loosely_read.{c}").alias(c) if c in fills else c for c in TYPED_COLUMNS],
+        recovered.alias("recovered"))
+
+
 def current_columns(current: DataFrame) -> DataFrame:
     """The current catalog restricted to the typed-catalog columns."""
     return current.select(*TYPED_COLUMNS)

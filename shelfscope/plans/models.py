@@ -12,6 +12,7 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
+    CountVectorizer,
     HashingTF,
     OneHotEncoder,
     RegexTokenizer,
@@ -20,7 +21,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,3 +123,33 @@ def price_estimator(current: DataFrame) -> DataFrame:
 
     return quality("random_forest", F.col("prediction")).unionByName(
         quality("training_mean", F.lit(mean)))
+
+
+def tag_price_effects(current: DataFrame) -> DataFrame:
+    """(kind, tag, products, effect): what each genre, category and type adds to a price.
+
+    A ridge regression over all priced products, with one 0/1 feature per tag and an unpenalised
+    base. Squares of effects and of errors weigh the same. Spark takes the mean of the errors and
+    divides the penalty by the prices' standard deviation, so it is given that over their number.
+    """
+    def named(kind, items):
+        return F.transform(items, lambda tag: F.concat(F.lit(f"{kind}:"), tag))
+
+    tags = F.concat(named("genre", F.array_distinct("genres")), named("category", F.array_distinct("categories")),
+                    named("type", F.array("product_type")))
+    priced = store(current.select(tags.alias("tags"), price_value(F.col("price")).alias("label")).filter(
+        "label is not null"), "priced-tags")
+    n, spread = priced.agg(F.count("label"), F.stddev_pop("label")).first()
+    counts = priced.select(F.explode("tags").alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("products"))
+    kind, tag = F.substring_index("name", ":", 1), F.expr("substring(name, instr(name, ':') + 1)")
+    if not n:
+        return counts.select(kind.alias("kind"), tag.alias("tag"), "products", F.lit(0.0).alias("effect"))
+    words = CountVectorizer(inputCol="tags", outputCol="features", binary=True, minDF=1.0,
+                            vocabSize=counts.count()).fit(priced)
+    model = LinearRegression(regParam=spread / n, elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-12).fit(
+        words.transform(priced))
+    effects = priced.sparkSession.createDataFrame(
+        list(zip(words.vocabulary, map(float, model.coefficients))), "name string, effect double")
+    base = priced.sparkSession.createDataFrame(
+        [("base", None, n, float(model.intercept))], "kind string, tag string, products bigint, effect double")
+    return counts.join(effects, "name").select(kind.alias("kind"), tag.alias("tag"), "products", "effect").unionByName(base)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.dates import parse_release_date
 from shelfscope.functions.json import (
+    as_array,
     as_bigint,
     as_bigint_array,
     as_boolean,
@@ -23,8 +24,12 @@ from shelfscope.functions.json import (
     as_string_array,
     description_list,
     descriptions_are_strings,
+    integer_text,
     is_string,
     is_string_array,
+    loose_boolean,
+    loose_integer,
+    loose_integer_array,
     parse_document,
 )
 from shelfscope.schema import TYPED_COLUMNS
@@ -40,7 +45,8 @@ DATA_MEMBERS: tuple[str, ...] = (
 # Rejection reasons, in the order they are tested.
 REASONS: tuple[str, ...] = ("no_body", "bad_json", "no_data", "bad_required", "bad_tag")
 
-# Helper columns kept beside the typed fields for jobs that need the sent text.
+# Helper columns kept beside the typed fields for jobs that need the sent text. A further one,
+# ``loosely_read``, holds fields that may have been sent in another JSON type.
 EXTRA_COLUMNS: tuple[str, ...] = (
     "body", "release_date_text", "full_game_app_id_text", "detailed_description",
 )
@@ -145,11 +151,35 @@ def typed_fields(data: Column) -> list[Column]:
     ]
 
 
+def loosely_read(data: Column) -> Column:
+    """Fields that may have been sent in another JSON type, such as numbers as text, in column order."""
+    fullgame = as_object(data["fullgame"], ("appid",))
+    demos = as_object(data["demos"], ("appid",))
+    platforms = as_object(data["platforms"], ("windows", "mac", "linux"))
+    metacritic = as_object(data["metacritic"], ("score",))
+    achievements = as_object(data["achievements"], ("total",))
+    return F.struct(
+        loose_integer(data["required_age"], "int").alias("required_age"),
+        loose_integer_array(data["dlc"]).alias("dlc"),
+        loose_integer(fullgame["appid"], "bigint").alias("full_game_app_id"),
+        F.coalesce(integer_text(demos["appid"]), _first_demo(data["demos"])).alias("demo"),
+        *[loose_boolean(platforms[p]).alias(f"{p}_compatible") for p in ("windows", "mac", "linux")],
+        loose_integer(metacritic["score"], "int").alias("metacritic_score"),
+        loose_integer(achievements["total"], "int").alias("achievement_count"))
+
+
+def _first_demo(demos: Column) -> Column:
+    """The id of the first demo when they are sent as a list, as text."""
+    first = F.try_variant_get(F.get(as_array(demos), F.lit(0)), "$.appid", "variant")
+    return F.coalesce(as_string(first), integer_text(first))
+
+
 def flatten_accepted(classified: DataFrame) -> DataFrame:
     """Typed rows (contract columns plus helper columns) of the accepted responses."""
     accepted = classified.filter(F.col("reason").isNull())
     return accepted.select(
-        "app_id", "fetched_at", *typed_fields(F.col("data")), "body"
+        "app_id", "fetched_at", *typed_fields(F.col("data")), "body",
+        loosely_read(F.col("data")).alias("loosely_read")
     )
 
 

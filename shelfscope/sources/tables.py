@@ -23,6 +23,13 @@ def payloads(spark: SparkSession, root: str) -> DataFrame:
     return rows.repartition(int(partitions)) if partitions else rows
 
 
+def all_responses(spark: SparkSession, root: str) -> DataFrame:
+    """First and later fetches of all products, as in :func:`payloads`."""
+    columns = ("app_id", "fetched_at", "http_status", "body")
+    return payloads(spark, root).select(*columns).unionByName(
+        read_table(spark, root, "refetches").select(*columns))
+
+
 def daily_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The legacy catalog: every line of every daily CSV snapshot, with its snapshot_date."""
     return read_table(spark, root, "daily_catalog")
