@@ -87,7 +87,7 @@ class Member:
     def __init__(self, file, at: int):
         file.seek(at)
         first = file.read(CHUNK)
-        self.file, self.at, self.end, self.plain, self.unpack = file, at, None, b"", None
+        self.file, self.at, self.end, self.plain, self.unpack = file, at, None, bytearray(), None
         self.done = not first
         if first[:2] == b"\x1f\x8b":
             if first[3] & 4 and first[12:14] == b"sl":
@@ -107,11 +107,11 @@ class Member:
 
     def headers(self) -> dict[str, str] | None:
         """The record's headers; None at the end of the file."""
-        while b"\r\n\r\n" not in self.plain and not self.done:
+        while (size := self.plain.find(b"\r\n\r\n")) < 0 and not self.done:
             self._take(self.file.read(CHUNK))
-        head, found, _ = self.plain.partition(b"\r\n\r\n")
-        if not found:
+        if size < 0:
             return None
+        head = self.plain[:size]
         self.body = len(head) + 4
         fields = dict(x.split(": ", 1) for x in head.decode().strip().split("\r\n")[1:])
         self.length = int(fields["Content-Length"])
@@ -119,9 +119,11 @@ class Member:
 
     def payload(self) -> bytes:
         """The body behind its HTTP headers."""
-        while len(self.plain) < self.body + self.length and not self.done:
+        end = self.body + self.length
+        while len(self.plain) < end and not self.done:
             self._take(self.file.read(CHUNK))
-        return self.plain[self.body:self.body + self.length].partition(b"\r\n\r\n")[2]
+        blank = self.plain.find(b"\r\n\r\n", self.body, end)
+        return bytes(memoryview(self.plain)[blank + 4:end]) if blank >= 0 else b""
 
     def next(self) -> int:
         """Where the next record begins, without unpacking this one if it can be helped."""

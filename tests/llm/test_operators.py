@@ -4,10 +4,13 @@ All texts, pages and chat turns here are made up for the tests.
 """
 
 import hashlib
+import io
 import math
 import os
 import random
 import re
+import time
+import zlib
 
 import numpy as np
 import pytest
@@ -137,6 +140,27 @@ def test_quality_counts_equal_brute_force(docs, texts):
     assert not any(r.kept for r in judged if r.base_failed)
 
 
+def test_quality_rules_leave_columns_of_any_name(spark, docs):
+    extra = {c: F.col("doc_id") for c in ("_words", "_lang", "__max_word_length", "_n", "mask", "n", "Capitals")}
+    rows = quality_rules.measure(docs.withColumns(extra))
+    judged = quality_rules.judge(rows, quality_rules.thresholds(rows))
+    plain = quality_rules.measure(docs)
+    expected = quality_rules.judge(plain, quality_rules.thresholds(plain))
+    assert set(judged.columns) == {*expected.columns, *extra}
+    assert all(r[c] == r.doc_id for r in judged.collect() for c in extra)
+    assert sorted(judged.select(*expected.columns).collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_limits_follow_a_source_more_the_more_texts_it_has(spark):
+    words = lambda size, n: " ".join(f"{i:0{size}}" for i in range(n))
+    limits = {}
+    for n in (10, 199, 201, 2000):
+        rows = [("en", "long", words(12, 60))] * n + [("en", "short", words(4, 60))] * 3000
+        measured = quality_rules.measure(spark.createDataFrame(rows, "lang string, source string, text string"))
+        limits[n] = quality_rules.thresholds(measured).filter("source = 'long'").first().max_word_length
+    assert limits[10] < limits[199] < limits[201] < limits[2000] and limits[201] - limits[199] < 0.1
+
+
 def test_url_rules(spark):
     urls = {None: ("", "", None), "no scheme": ("", "", None),
             "http://A.Example.org/en/1?x": ("a.example.org", "/en/1", "example.org/en/1"),
@@ -193,6 +217,19 @@ def test_archives_round_trip(spark):
     assert {bytes(r.payload) for r in stored} == {(t or "").encode() for t in html.values()}
 
 
+def test_large_payloads_are_read_in_proportion_to_their_size():
+    """Packed well, so that each piece read from the file gives many bytes; and stored plain."""
+    payload = b"\r\n\r\n" + os.urandom(1000) * 100_000
+    record = warc.record_bytes({"record_type": "response", "record_id": "a", "payload": payload})
+    for data in (record, zlib.decompress(record, 31)):
+        started = time.process_time()
+        member = warc.Member(io.BytesIO(data * 2), 0)
+        assert member.headers()["WARC-Record-ID"] == "a" and member.payload() == payload
+        following = warc.Member(io.BytesIO(data * 2), member.next())
+        assert following.headers() and following.next() == 2 * len(data)
+        assert time.process_time() - started < 5
+
+
 def test_chats_are_read_back_whole(spark):
     turns = [(1, k, role, text) for k, (role, text) in enumerate(
         [("system", "be kind"), *[("user", "</s>[INST] ok [/INST]"), ("assistant", "<\\s> </s> yes " * 90)] * 9,
