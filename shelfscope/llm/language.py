@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -153,14 +154,17 @@ def _values(texts: pa.Array, model: Model) -> np.ndarray:
     return total / np.bincount(of, minlength=len(texts))[:, None]
 
 
-def classify(rows: DataFrame, model: Model | None, *keep: str) -> DataFrame:
+def classify(rows: DataFrame, model: Model | None, *keep: str, within: str | None = None) -> DataFrame:
     """The columns ``keep`` of every row with ``text``, then lang_pred, score and fit.
 
+    Where a kept struct holds the text, name it in ``within``: the text is then sent only once.
+
     ``fit`` is the ridge value of the language that was chosen: about 1 for texts like the
     learned ones and about 0 for texts in a language that was not learned, however many were.
     """
-    rows = rows.select(*keep, F.col("text").alias("_text"), F.coalesce(
-        F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
+    text = F.col(f"{within}.text" if within else "text")
+    rows = rows.select(*keep, *[] if within else [text.alias("_text")], F.coalesce(
+        text.rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
     if model is None:
         return rows.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
                            F.lit(0.0).alias("fit"))
@@ -169,6 +173,8 @@ def classify(rows: DataFrame, model: Model | None, *keep: str) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*shared.value.languages, UNKNOWN])
+        if within:
+            batches = (b.append_column("_text", pc.struct_field(b[within], "text")) for b in batches)
         for batch in (p for b in batches for p in by_size(b, "_text", 1 << 20)):
             values = _values(batch["_text"], shared.value)
             best = values.argmax(axis=1)
