@@ -58,7 +58,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def tell_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language."""
     model = language.train(docs.select("text", "lang"))
-    known = language.classify(docs.select(F.struct("*").alias("_row"), "text"), model, "_row")
+    known = language.classify(docs.select(F.struct("*").alias("_row")), model, "_row", within="_row")
     return known.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("fit") >= LEAST_FIT)).select("_row.*")
 
 
