@@ -2,8 +2,10 @@
 
 Every word has a fixed sparse random vector, made from its hash. A word's meaning vector is the
 sum of the random vectors of the words around it, over the whole corpus. All words have one,
-however rare. Texts are dealt into chunks of bounded size; a chunk sends the sums of its words
-and gets back those of words that other chunks have too. A document is the mean of its words' vectors, of their
+however rare. Texts are dealt into chunks of bounded size. A chunk sends the sums of its words,
+cut into ranges of word hashes, and gets back for every word what the other chunks add to it.
+Texts are sent to their chunks in parts, one after the other, as they would fill the disks
+beside the sums. A document is the mean of its words' vectors, of their
 squares, and of the products of neighbours, which tell repetition from prose. A network of
 two layers, trained with numpy on a bounded sample of labelled documents, scores it; a
 temperature fitted on documents that the training left out calibrates the probability.
@@ -16,22 +18,23 @@ and ``text`` are read, and ``doc_id`` and ``quality`` of the labels.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.words import Words, mix, split_words
-from shelfscope.session import ship_package, store
+from shelfscope.session import discard, ship_package, store
 
 DIM = 24
 REACH = 2
 WIDTH = 3 * DIM + 1
 CHUNK = 8 << 20
+PARTS = 4
 
 
 def index_vectors(words: np.ndarray) -> np.ndarray:
@@ -60,16 +63,16 @@ def _context_sums(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return vocabulary, place, sums
 
 
-def _pack(sums: np.ndarray) -> pa.Array:
-    """Rows of whole numbers as bytes, high bytes together, as most are 0."""
-    data = ((sums << 1) ^ (sums >> 63)).view(np.uint8).reshape(-1, DIM, 8).transpose(0, 2, 1).tobytes()
-    return pa.array([data[i:i + 8 * DIM] for i in range(0, len(data), 8 * DIM)], pa.binary())
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed with their high bytes together, as most of these are 0."""
+    data = ((numbers << 1) ^ (numbers >> 63)).reshape(-1, 1).view(np.uint8)
+    return pa.compress(np.ascontiguousarray(data.T), codec="zstd", asbytes=True)
 
 
-def _unpack(rows: list[bytes]) -> np.ndarray:
-    data = np.frombuffer(b"".join(rows), np.uint8).reshape(-1, 8, DIM).transpose(0, 2, 1)
-    data = np.ascontiguousarray(data).view(np.int64).reshape(-1, DIM)
-    return ((data >> 1) & ((1 << 63) - 1)) ^ -(data & 1)
+def _unpack(data: bytes, size: int) -> np.ndarray:
+    data = np.frombuffer(pa.decompress(data, 8 * size, codec="zstd"), np.uint8).reshape(8, size)
+    numbers = np.ascontiguousarray(data.T).view(np.int64)[:, 0]
+    return ((numbers >> 1) & ((1 << 63) - 1)) ^ -(numbers & 1)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -80,62 +83,71 @@ def _words_of(table: pa.Table) -> Words:
     return split_words(pa.concat_arrays(table["text"].chunks), fold_case=False)
 
 
-def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by word: the sums over all chunks, for each chunk that has the word.
+def _exchange(table: pa.Table) -> pa.Table:
+    """From one range of words as all chunks have it: for each chunk, the sums of the other chunks.
 
-    Words of a single chunk are left out, as their sums are known there. The last row, of
-    chunk -1, has the number of words and the sum of their unit vectors.
+    The last row, of chunk -1, has the number of words and the sum of their unit vectors.
     """
-    names = ["chunk", "word", "sums"]
-    count, mean, held = 0, np.zeros(DIM), None
-    for batch in chain(batches, [None]):
-        rows = [x for x in (held, batch) if x is not None and x.num_rows]
-        if not rows:
-            continue
-        rows = pa.Table.from_batches(rows).combine_chunks().to_batches()[0]
-        word = rows["word"].to_numpy()
-        first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
-        if batch is not None:  # the last word may go on in the next batch
-            held = rows.slice(first[-1])
-            rows, first = rows.slice(0, first[-1]), first[:-1]
-            if not len(first):
-                continue
-        sums = np.add.reduceat(_unpack(rows["sums"].to_pylist()), first)
-        count, mean = count + len(first), mean + _unit(sums).sum(axis=0)
-        times = np.diff(np.append(first, rows.num_rows))
-        some = np.repeat(times > 1, times)
-        yield pa.RecordBatch.from_arrays(
-            [rows["chunk"].filter(pa.array(some)), rows["word"].filter(pa.array(some)),
-             _pack(np.repeat(sums[times > 1], times[times > 1], axis=0))], names)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([-1], pa.int64()), pa.array([count], pa.int64()), pa.array([mean.tobytes()], pa.binary())], names)
+    sizes = table["size"].to_pylist()
+    words = np.concatenate([np.cumsum(_unpack(w, n)) for w, n in zip(table["words"].to_pylist(), sizes)])
+    sums = np.concatenate([_unpack(x, n * DIM) for x, n in zip(table["sums"].to_pylist(), sizes)]).reshape(-1, DIM)
+    vocabulary, place = np.unique(words, return_inverse=True)
+    whole = np.empty((len(vocabulary), DIM), np.int64)
+    for d in range(DIM):
+        whole[:, d] = np.bincount(place, sums[:, d], len(vocabulary))
+    ends = np.cumsum(sizes)
+    others = [_pack(whole[place[i - n:i]] - sums[i - n:i]) for i, n in zip(ends, sizes)]
+    return pa.table({
+        "chunk": [*table["chunk"].to_pylist(), -1], "range": [*table["range"].to_pylist(), -1],
+        "size": [*sizes, len(vocabulary)], "sums": [*others, _unit(whole).sum(axis=0).tobytes()]})
+
+
+def _in_parts(rows: Callable[[Column], DataFrame], key: str, purpose: str) -> list[DataFrame]:
+    """Store ``rows`` of one part of the keys after the other, so only one part is in shuffle files."""
+    return [store(rows(F.col(key) % PARTS == part), purpose) for part in range(PARTS)]
 
 
 def document_vectors(docs: DataFrame, least_chunks: int = 64) -> DataFrame:
-    """(doc_id, vector): pooled word vectors of every text, as 32-bit floats."""
+    """(doc_id, vector): pooled word vectors of every text, as 32-bit floats. They are stored."""
     ship_package(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = docs.select("doc_id", "text", F.pmod(
-        F.xxhash64("doc_id", "text"), F.lit(max(least_chunks, size // CHUNK))).alias("chunk"))
+    number = max(least_chunks, size // CHUNK)
+    chunks = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(number)).alias("chunk"))
+    ranges = np.arange(number, dtype=np.uint64) * np.uint64((1 << 64) // number - 1)
 
     def count(table: pa.Table) -> pa.Table:
         vocabulary, _, sums = _context_sums(_words_of(table))
-        return pa.table({"chunk": pa.array(np.full(len(vocabulary), table["chunk"][0].as_py())),
-                         "word": vocabulary.view(np.int64), "sums": _pack(sums)})
-
-    schema = "chunk long, word long, sums binary"
-    totals = store(chunks.groupBy("chunk").applyInArrow(count, schema).repartition("word")
-                   .sortWithinPartitions("word").mapInArrow(_totals, schema), "word-vectors")
-    ends = sorted(totals.filter("chunk = -1").collect())
-    mean = sum((np.frombuffer(r.sums) for r in ends), np.zeros(DIM)) / max(1, sum(r.word for r in ends))
+        ends = [*np.searchsorted(vocabulary, ranges), len(vocabulary)]
+        own = [(r, i, j) for r, (i, j) in enumerate(zip(ends, ends[1:])) if i < j]
+        words = vocabulary.view(np.int64)
+        return pa.table({
+            "chunk": pa.array([table["chunk"][0].as_py()] * len(own), pa.int64()),
+            "range": pa.array([r for r, _, _ in own], pa.int64()),
+            "size": pa.array([j - i for _, i, j in own], pa.int64()),
+            "words": pa.array([_pack(np.diff(words[i:j], prepend=0)) for _, i, j in own], pa.binary()),
+            "sums": pa.array([_pack(sums[i:j]) for _, i, j in own], pa.binary())})
+
+    schema = "chunk long, range long, size long, {}sums binary"
+    counted = _in_parts(lambda part: chunks.filter(part).groupBy("chunk").applyInArrow(
+        count, schema.format("words binary, ")), "chunk", "word-sums")
+    known = _in_parts(lambda part: reduce(DataFrame.unionByName, counted).filter(part).groupBy("range").applyInArrow(
+        _exchange, schema.format("")), "range", "other-sums")
+    discard(*counted)
+    others = reduce(DataFrame.unionByName, known)
+    ends = sorted(others.filter("chunk = -1").select("size", "sums").collect())
+    mean = sum((np.frombuffer(r.sums) for r in ends), np.zeros(DIM)) / max(1, sum(r["size"] for r in ends))
 
     def pool(table: pa.Table, known: pa.Table) -> pa.Table:
         words = _words_of(table)
         vocabulary, place, sums = _context_sums(words)
-        if known.num_rows:
-            sums[np.searchsorted(vocabulary, known["word"].to_numpy().view(np.uint64))] = _unpack(
-                known["sums"].to_pylist())
-        vectors = _unit(_unit(sums) - mean).astype(np.float32)
+        vectors = np.empty((len(vocabulary), DIM), np.float32)
+        i = 0
+        for row in known.sort_by("range").select(["size", "sums"]).to_pylist():
+            j = i + row["size"]
+            whole = sums[i:j] + _unpack(row["sums"], row["size"] * DIM).reshape(-1, DIM)
+            vectors[i:j] = _unit(_unit(whole) - mean)
+            i = j
+        del sums
         out = np.zeros((table.num_rows, WIDTH), np.float32)
         counts = np.diff(words.first)
         some = np.flatnonzero(counts)
@@ -148,8 +160,11 @@ def document_vectors(docs: DataFrame, least_chunks: int = 64) -> DataFrame:
         out[:, -1] = np.log1p(counts) / 10
         return pa.table({"doc_id": table["doc_id"], "vector": pa.array([r.tobytes() for r in out], pa.binary())})
 
-    return chunks.groupBy("chunk").cogroup(totals.filter("chunk >= 0").groupBy("chunk")).applyInArrow(
-        pool, "doc_id long, vector binary")
+    vectors = _in_parts(lambda part: chunks.filter(part).groupBy("chunk").cogroup(
+        others.filter("chunk >= 0").filter(part).groupBy("chunk")).applyInArrow(
+            pool, "doc_id long, vector binary"), "chunk", "document-vectors")
+    discard(*known)
+    return reduce(DataFrame.unionByName, vectors)
 
 
 @dataclass
@@ -207,7 +222,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Dat
 
     ``labels`` has (doc_id, quality); about ``most`` of its rows, chosen by hash, are used.
     """
-    pooled = store(document_vectors(docs), "document-vectors")
+    pooled = document_vectors(docs)
     known = pooled.join(labels.filter(F.col("quality").isNotNull()).select("doc_id", "quality"), "doc_id")
     share = min(1.0, most / max(1, known.count()))
     sample = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)

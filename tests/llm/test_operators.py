@@ -11,6 +11,7 @@ import random
 import re
 import time
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfscope.llm import (
     chat, decontaminate, jobs, language, near_duplicates, packing, quality_model,
     quality_rules, sharding, url_filter, warc)
-from shelfscope.session import fresh_dir
+from shelfscope.session import fresh_dir, shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, component long"
 
@@ -261,6 +262,14 @@ def test_rare_words_have_vectors_of_their_own(spark):
         assert np.allclose(np.frombuffer(r.vector, np.float32), found[r.doc_id], atol=1e-5)
 
 
+def test_only_vectors_stay_on_disk(spark):
+    folder = Path(shared_dir(spark).removeprefix("file://")) / "shelfscope"
+    before = set(folder.glob("*/*"))
+    rows = spark.createDataFrame([(1, "one two three"), (2, "two three four")], "doc_id long, text string")
+    assert quality_model.document_vectors(rows).count() == 2
+    assert {path.parent.name for path in set(folder.glob("*/*")) - before} == {"document-vectors"}
+
+
 def test_models_predict_documents_they_have_not_seen(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     known = spark.read.parquet(f"{root}/documents.parquet").filter("lang is not null").select("doc_id", "lang")
