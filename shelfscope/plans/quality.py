@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.dates import utc_day
 from shelfscope.functions.json import json_type, parse_document
 from shelfscope.functions.text import normalize_quotes
+from shelfscope.session import store
 from shelfscope.sources.payloads import evaluate_once
 
 # Rules that mark a legacy row as shifted or cut, in the order they are tested.
@@ -159,25 +160,32 @@ REQUEST_CEILINGS = (("minute", 60, 120), ("hour", 3_600, 2_400), ("day", 86_400,
 def peak_request_rates(requests: DataFrame) -> DataFrame:
     """(fetch_day, period, ceiling, peak, exceeded): each day's busiest sliding periods.
 
-    A period ends with a request and may reach back into the day before. So each day is
-    counted with the one before it, apart from other days. Requests are summed per instant
-    first, and equal rows are one request.
+    A request counts from its time on until a period later, so the load is a running sum of
+    requests that come and go. It is taken within each hour and added to the load at the hour's
+    start: the work grows with the requests, however many fall in one period. Equal rows are one
+    request.
     """
     once = requests.filter(F.col("fetched_at").isNotNull()).select(
         "app_id", "fetched_at", "http_status", F.sha2("body", 256).alias("body")).distinct()
-    instants = once.groupBy("fetched_at").agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "own_day", utc_day(F.col("fetched_at")))
-    days = instants.select(
-        "own_day", F.unix_micros("fetched_at").alias("at"), "n",
-        F.explode(F.array("own_day", F.date_add("own_day", 1))).alias("fetch_day"))
-
-    def load(seconds: int) -> Column:
-        period = Window.partitionBy("fetch_day").orderBy("at").rangeBetween(1 - seconds * 1_000_000, 0)
-        return F.sum("n").over(period)
-
-    loads = days.select("fetch_day", "own_day", *[load(s).alias(p) for p, s, _ in REQUEST_CEILINGS])
-    peaks = loads.filter(F.col("own_day") == F.col("fetch_day")).groupBy("fetch_day").agg(
-        F.array(*[F.struct(F.lit(p).alias("period"), F.lit(c).alias("ceiling"), F.max(p).alias("peak"))
-                  for p, _, c in REQUEST_CEILINGS]).alias("peaks"))
-    return peaks.select("fetch_day", F.inline("peaks")).withColumn(
+    instants = store(once.groupBy(F.unix_micros("fetched_at").alias("at")).agg(
+        F.count(F.lit(1)).alias("n")), "request-times")
+    periods = F.array(*[F.struct(F.lit(p).alias("period"), F.lit(s * 1_000_000).alias("length"),
+                                 F.lit(c).alias("ceiling")) for p, s, c in REQUEST_CEILINGS])
+    come_and_go = F.array(F.struct(F.col("at"), F.col("n"), F.lit(True).alias("comes")),
+                          F.struct((F.col("at") + F.col("length")).alias("at"), (-F.col("n")).alias("n"),
+                                   F.lit(False).alias("comes")))
+    changes = instants.select("at", "n", F.inline(periods)).select(
+        "period", "ceiling", F.inline(come_and_go)).groupBy("period", "ceiling", "at").agg(
+        F.sum("n").alias("n"), F.bool_or("comes").alias("comes")).withColumn(
+        "hour", F.floor(F.col("at") / 3_600_000_000))
+
+    # One row per hour and period, so one task may hold a period's hours.
+    earlier = Window.partitionBy("period").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = changes.groupBy("period", "hour").agg(F.sum("n").alias("n")).select(
+        "period", "hour", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    so_far = Window.partitionBy("period", "hour").orderBy("at").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    loads = changes.withColumn("load", F.sum("n").over(so_far)).filter("comes").join(hours, ["period", "hour"])
+    return loads.groupBy(utc_day(F.timestamp_micros("at")).alias("fetch_day"), "period", "ceiling").agg(
+        F.max(F.col("before") + F.col("load")).alias("peak")).withColumn(
         "exceeded", F.col("peak") > F.col("ceiling"))

@@ -3,8 +3,11 @@
 import datetime as dt
 import os
 import random
+import time
 import uuid
 
+from pyspark.sql import functions as F
+
 from shelfscope.plans.families import dlc_price_share
 from shelfscope.plans.quality import REQUEST_CEILINGS, peak_request_rates
 from shelfscope.schema import RAW_SCHEMA
@@ -43,6 +46,17 @@ def test_peaks_match_counting_every_period(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_peaks_of_a_busy_day_take_no_longer_than_its_requests(spark):
+    """Invented requests, four a second for a day."""
+    rows = spark.range(345_600).select(
+        F.col("id").alias("app_id"), F.timestamp_micros(F.lit(1_714_521_600_000_000) + F.col("id") * 250_000).alias(
+            "fetched_at"), F.lit(200).alias("http_status"), F.lit("{}").alias("body"))
+    start = time.monotonic()
+    found = {r.period: r.peak for r in peak_request_rates(rows).collect()}
+    assert found == {"minute": 240, "hour": 14_400, "day": 345_600}
+    assert time.monotonic() - start < 30
+
+
 def test_family_price_share(spark):
     current = spark.createDataFrame(
         [(1, "game", "10,00€", [2, 3, 99], None), (2, "dlc", "$2.50", None, None), (3, "dlc", "Free", None, None),
