@@ -13,6 +13,8 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfscope.session import discard, store
+
 log = logging.getLogger(__name__)
 
 # Ids fetched per day.
@@ -77,7 +79,8 @@ def batch_outcomes(batch: DataFrame, payloads: DataFrame) -> DataFrame:
     """Each batch entry joined to its latest response, classified and flattened.
 
     Only responses of batch ids are read: the batch (at most n ids) is broadcast into a
-    semi-join over the responses, so the heavy parsing runs on those responses alone.
+    semi-join over the responses, so the heavy parsing runs on those responses alone. What
+    they say is joined to the batch by a merge, as a broadcast would pass it through the driver.
     """
     from shelfscope.plans.current_catalog import latest_per_key
     from shelfscope.sources.payloads import classify_payloads, typed_fields
@@ -88,7 +91,7 @@ def batch_outcomes(batch: DataFrame, payloads: DataFrame) -> DataFrame:
     latest = latest_per_key(mine, "app_id", ("fetched_at", "body"))
     classified = classify_payloads(latest).select(
         "app_id", "fetched_at", "body", "reason", *typed_fields(F.col("data")))
-    joined = batch.join(classified.withColumn("_found", F.lit(True)), "app_id", "left")
+    joined = batch.join(classified.withColumn("_found", F.lit(True)).hint("merge"), "app_id", "left")
     reason = F.when(F.col("_found").isNull(), F.lit("no_payload")).otherwise(F.col("reason"))
     return joined.withColumn("reason", reason).withColumn("accepted", reason.isNull())
 
@@ -130,7 +133,7 @@ def ingest_daily_batch(spark: SparkSession, listed: DataFrame, catalog: DataFram
         cursor = last_id(spark, catalog, snapshots)
         done = spark.range(cursor, cursor + 1).withColumnRenamed("id", "app_id")
         batch = next_fetch_batch(listed, done, n)
-        result = batch_outcomes(batch, payloads).persist()
+        result = store(batch_outcomes(batch, payloads), "day-outcomes")
         try:
             result.filter(~F.col("accepted")).select(
                 "app_id", "batch_index", "fetched_at", "reason").write.mode("overwrite").parquet(
@@ -141,7 +144,7 @@ def ingest_daily_batch(spark: SparkSession, listed: DataFrame, catalog: DataFram
             encoded = encode_snapshot_rows(accepted).withColumn("snapshot_date", F.lit(day))
             write_snapshot_once(spark, encoded, snapshots, day, cursor)
         finally:
-            result.unpersist()
+            discard(result)
     outcomes = spark.read.parquet(outcomes_dir)
     if outcomes.filter(F.col("accepted")).limit(1).count() == 0:
         log.warning("ingest of %s accepted no entry; the cursor does not move", day)

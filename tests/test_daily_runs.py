@@ -49,6 +49,14 @@ def test_runs_until_caught_up(spark):
                                     fresh_dir(spark, "catch-up"), DAY, 3).count() == 0
 
 
+def test_responses_of_a_batch_do_not_pass_through_the_driver(spark):
+    batch = spark.createDataFrame([(10, 0), (20, 1)], "app_id bigint, batch_index int")
+    found = I.batch_outcomes(batch, _responses(spark, [10]))
+    assert [r.accepted for r in found.orderBy("batch_index").collect()] == [True, False]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "LeftOuter, BuildRight" not in plan
+
+
 def test_typed_table_and_quarantine_hold_every_response(spark, data_dir):
     rows = payloads(spark, f"{data_dir}/odd")
     typed, rejected = P.write_validated(rows, fresh_dir(spark, "typed"))
