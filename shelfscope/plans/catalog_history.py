@@ -7,6 +7,8 @@ day ends with: no task has to go through all responses of one app.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from shelfscope.functions.prices import parse_price
 from shelfscope.plans.current_catalog import latest_responses
 from shelfscope.schema import FIELD_NAMES, TYPED_COLUMNS
 from shelfscope.session import store
+from shelfscope.sources import fs
 from shelfscope.sources.keyed_table import KeyedTable
-from shelfscope.sources.payloads import typed_catalog
 
 PERIOD_COLUMNS = ("app_id", "valid_from", "valid_to", *FIELD_NAMES[1:])
 
@@ -54,21 +56,27 @@ def periods(fetches: DataFrame) -> DataFrame:
 class CatalogHistory:
     """The history as a table below ``root``, to which responses are added in any order.
 
-    Beside the periods it keeps the accepted responses, as a late one can split a period between
+    Beside the periods it keeps the responses as they came, as a late one can split a period between
     two fetches that agree. Adding responses works out the periods of their apps anew; those of
-    all other apps stay, and buckets without a touched app aren't rewritten.
+    all other apps stay, and buckets without a touched app aren't rewritten. Bodies stay where they
+    were written: only typed fields are dealt out by app.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
-        self.fetches = KeyedTable(spark, f"{root}/fetches", ("app_id", "fetched_at"), ("body",), buckets)
+        self.spark, self.responses = spark, f"{root}/responses"
         self.periods = KeyedTable(spark, f"{root}/periods", "app_id", buckets=buckets)
 
     def add(self, responses: DataFrame) -> DataFrame:
         """Merge responses and return the whole history."""
-        accepted = store(typed_catalog(responses, extras=True).select(*TYPED_COLUMNS, "body"), "accepted")
-        fetches = self.fetches.merge(accepted)
-        touched = accepted.select("app_id").distinct()
-        return self.periods.replace(periods(fetches.join(touched, "app_id", "left_semi").drop("body")))
+        own, earlier = f"{self.responses}/{uuid.uuid4().hex}", [
+            f"{self.responses}/{name}" for name in fs.subfolders(self.spark, self.responses)]
+        earlier = [path for path in earlier if fs.committed(self.spark, path)]
+        responses.select("app_id", "fetched_at", "http_status", "body").write.parquet(own)
+        added = self.spark.read.parquet(own)
+        if earlier:
+            touched = added.select("app_id").distinct()
+            added = added.unionByName(self.spark.read.parquet(*earlier).join(touched, "app_id", "left_semi"))
+        return self.periods.replace(periods(latest_responses(added, ("app_id", "fetched_at"), *TYPED_COLUMNS)))
 
 
 def price_index_by_day(responses: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ batches may arrive in any order or twice and give the same table.
 
     <root>/rows/version=<v>/bucket=<b>/   rows of a bucket, as version v wrote them
     <root>/versions/<v>.json              schema, label and the version of each bucket
-    <root>/batches/<v>-<id>/              rows of one merge, dealt into buckets
+    <root>/batches/<v>-<id>/              rows of a later merge, dealt into buckets
 """
 
 from __future__ import annotations
@@ -105,18 +105,19 @@ class KeyedTable:
         following = max([0, *[int(n.removesuffix(".json")) for n in fs.files(
             self.spark, f"{self.root}/versions")]]) + 1
 
-        # The batch is stored by bucket, so its folders tell which buckets it touches.
-        staged = f"{self.root}/batches/{following}-{uuid.uuid4().hex}"
+        # The batch is stored by bucket, so its folders tell which buckets it touches. The first
+        # one has nothing to be combined with and is the version itself.
+        written = f"{self.root}/rows/{VERSION}={following}"
+        staged = f"{self.root}/batches/{following}-{uuid.uuid4().hex}" if manifest["buckets"] else written
         dealt = rows.withColumn(BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
-        dealt.repartition(BUCKET).write.partitionBy(BUCKET).parquet(staged)
+        dealt.repartition(BUCKET).write.partitionBy(BUCKET).mode("overwrite").parquet(staged)
         touched = [name.split("=")[1] for name in fs.subfolders(self.spark, staged) if "=" in name]
 
-        if touched:
+        if touched and staged != written:
             new = self.spark.read.schema(dealt.schema).parquet(staged)
             held = [b for b in touched if b in manifest["buckets"]]
             whole = combine(self._load(manifest, held).drop(VERSION), new) if held else new.repartition(BUCKET)
-            whole.write.partitionBy(BUCKET).mode("overwrite").parquet(
-                f"{self.root}/rows/{VERSION}={following}")
+            whole.write.partitionBy(BUCKET).mode("overwrite").parquet(written)
         fs.write_record(self.spark, f"{self.root}/versions/{following}.json", {
             "label": label, "schema": rows.schema.jsonValue(),
             "buckets": {**manifest["buckets"], **{b: following for b in touched}}})

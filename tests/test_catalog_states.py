@@ -12,6 +12,7 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from brute_payloads import classify, typed
 from pyspark.sql import functions as F
@@ -95,6 +96,14 @@ def test_history_does_not_depend_on_the_order_of_arrival(spark, responses, tmp_p
     assert sorted(repr(list(r)) for r in rows) == sorted(expected)
 
 
+def test_bodies_are_kept_once(spark, responses, tmp_path):
+    CatalogHistory(spark, f"file://{tmp_path}", buckets=3).add(responses)
+    holders = {path.relative_to(tmp_path).parts[0] for path in tmp_path.rglob("*.parquet")
+               if path.is_file() and "body" in pq.read_schema(path).names}
+    assert holders == {"responses"}
+    assert not list(tmp_path.glob("periods/batches/*"))  # the first version is written directly
+
+
 def test_price_index(responses):
     apps = fetches(responses)
     days = sorted({t.date() for times in apps.values() for t, _, _ in times})
