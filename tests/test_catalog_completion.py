@@ -117,6 +117,20 @@ def test_similar_products_come_close_to_the_true_best(spark):
     assert nearest_sets(items.limit(0)).count() == 0
 
 
+def test_sets_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    items = spark.range(50).selectExpr("id", "array(id % 7, id % 5 + 10) AS items").mapInArrow(
+        count, "id long, items array<long>")
+    assert nearest_sets(items).count() == 500
+    assert read.value == 50
+
+
 def test_stored_products_meet_their_true_best(spark, data_dir):
     kinds = ("genres", "categories", "developers", "publishers")
     stored = current_rows(spark, f"{data_dir}/odd", *kinds).collect()
