@@ -10,14 +10,15 @@ are compared with each other to find that out: equal pairs meet in one grouping,
 hold at most one word for each letter of the alphabet, and one more.
 
 Words are maximal runs of letters from A to ÿ, with A-Z made small. Null and empty texts have
-none, repeated rows count again, and an empty table gives an empty result. Only ``text`` is read.
+none, repeated rows count again, and an empty table gives an empty result. Only ``text`` is read,
+unless texts are changed before their words are counted.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,8 +32,13 @@ SMALL_LETTERS = bytes(range(256)).replace(
 HELD = 200_000  # words that a task counts before it passes the counts on
 
 
-def count_words(docs: DataFrame, letters: int = 5, times: int = 3) -> DataFrame:
-    """(word, n) of all words with at least ``letters`` letters and ``times`` occurrences."""
+def count_words(docs: DataFrame, letters: int = 5, times: int = 3,
+                change: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None) -> DataFrame:
+    """(word, n) of all words with at least ``letters`` letters and ``times`` occurrences.
+
+    ``change`` may clean the texts first. It gets batches of all columns and returns some with
+    ``text``. It runs in the process that counts, so texts are held only once.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[str] = Counter()
 
@@ -43,7 +49,7 @@ def count_words(docs: DataFrame, letters: int = 5, times: int = 3) -> DataFrame:
                 [pa.array(list(kept), pa.string()), pa.array(list(kept.values()), pa.int64())],
                 ["word", "n"])
 
-        for batch in batches:
+        for batch in change(batches) if change else batches:
             for text in batch["text"].cast(pa.binary()):
                 if text.is_valid:
                     found.update(WORD.findall(text.as_py().translate(SMALL_LETTERS).decode()))
@@ -51,7 +57,7 @@ def count_words(docs: DataFrame, letters: int = 5, times: int = 3) -> DataFrame:
                     yield passed_on()
         yield passed_on()
 
-    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(
+    return (docs if change else docs.select("text")).mapInArrow(count, "word string, n long").groupBy("word").agg(
         F.sum("n").alias("n")).filter(F.col("n") >= times)
 
 

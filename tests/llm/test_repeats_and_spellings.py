@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from shelfscope.llm import licenses, periodic_runs, spelling
@@ -129,3 +130,15 @@ def test_periodic_runs_equal_brute_force(spark, seed):
              for r in periodic_runs.periodic_runs(table(spark, texts)).collect()]
     assert sorted(found, key=str) == sorted(expected, key=str)
     assert periodic_runs.periodic_runs(table(spark, [])).collect() == []
+
+
+def test_texts_are_changed_where_their_words_are_counted(spark):
+    def without_numbers(batches):
+        for batch in batches:
+            texts = [text.replace(str(i), "") for i, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+
+    docs = spark.createDataFrame([(7, "wo7rds"), (8, "words"), (9, "w9ords")], "doc_id long, text string")
+    counted = spelling.count_words(docs, change=without_numbers)
+    assert [tuple(r) for r in counted.collect()] == [("words", 3)]
+    assert counted._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
