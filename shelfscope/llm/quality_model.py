@@ -5,7 +5,7 @@ sum of the random vectors of the words around it, over the whole corpus. All wor
 however rare. Texts are dealt into chunks of bounded size. A chunk sends the sums of its words,
 cut into ranges of word hashes, and gets back for every word what the other chunks add to it.
 Texts are sent to their chunks in parts, one after the other, as they would fill the disks
-beside the sums. A document is the mean of its words' vectors, of their
+beside the sums, and sums are deleted part by part as they are used. A document is the mean of its words' vectors, of their
 squares, and of the products of neighbours, which tell repetition from prose. A network of
 two layers, trained with numpy on a bounded sample of labelled documents, scores it; a
 temperature fitted on documents that the training left out calibrates the probability.
@@ -24,11 +24,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.words import Words, mix, split_words
-from shelfscope.session import discard, ship_package, store
+from shelfscope.session import discard, discard_part, ship_package, store
 
 DIM = 24
 REACH = 2
@@ -102,9 +102,17 @@ def _exchange(table: pa.Table) -> pa.Table:
         "size": [*sizes, len(vocabulary)], "sums": [*others, _unit(whole).sum(axis=0).tobytes()]})
 
 
-def _in_parts(rows: Callable[[Column], DataFrame], key: str, purpose: str) -> list[DataFrame]:
-    """Store ``rows`` of one part of the keys after the other, so only one part is in shuffle files."""
-    return [store(rows(F.col(key) % PARTS == part), purpose) for part in range(PARTS)]
+def _in_parts(rows: Callable[[int], DataFrame], purpose: str, used: list[DataFrame], *parts: str) -> list[DataFrame]:
+    """Store ``rows`` of one part after the other, so only one part is in shuffle files.
+
+    Each part of the tables ``used`` is deleted once the rows made of it are stored.
+    """
+    stored = []
+    for part in range(PARTS):
+        stored.append(store(rows(part), purpose, *parts))
+        for table in used:
+            discard_part(table, "part", part)
+    return stored
 
 
 def document_vectors(docs: DataFrame, least_chunks: int = 64) -> DataFrame:
@@ -128,10 +136,12 @@ def document_vectors(docs: DataFrame, least_chunks: int = 64) -> DataFrame:
             "sums": pa.array([_pack(sums[i:j]) for _, i, j in own], pa.binary())})
 
     schema = "chunk long, range long, size long, {}sums binary"
-    counted = _in_parts(lambda part: chunks.filter(part).groupBy("chunk").applyInArrow(
-        count, schema.format("words binary, ")), "chunk", "word-sums")
-    known = _in_parts(lambda part: reduce(DataFrame.unionByName, counted).filter(part).groupBy("range").applyInArrow(
-        _exchange, schema.format("")), "range", "other-sums")
+    part_of = lambda key: F.col(key) % PARTS
+    counted = _in_parts(lambda part: chunks.filter(part_of("chunk") == part).groupBy("chunk").applyInArrow(
+        count, schema.format("words binary, ")).withColumn("part", part_of("range")), "word-sums", [], "part")
+    sums = reduce(DataFrame.unionByName, counted)
+    known = _in_parts(lambda part: sums.filter(F.col("part") == part).drop("part").groupBy("range").applyInArrow(
+        _exchange, schema.format("")).withColumn("part", part_of("chunk")), "other-sums", counted, "part")
     discard(*counted)
     others = reduce(DataFrame.unionByName, known)
     ends = sorted(others.filter("chunk = -1").select("size", "sums").collect())
@@ -160,9 +170,9 @@ def document_vectors(docs: DataFrame, least_chunks: int = 64) -> DataFrame:
         out[:, -1] = np.log1p(counts) / 10
         return pa.table({"doc_id": table["doc_id"], "vector": pa.array([r.tobytes() for r in out], pa.binary())})
 
-    vectors = _in_parts(lambda part: chunks.filter(part).groupBy("chunk").cogroup(
-        others.filter("chunk >= 0").filter(part).groupBy("chunk")).applyInArrow(
-            pool, "doc_id long, vector binary"), "chunk", "document-vectors")
+    vectors = _in_parts(lambda part: chunks.filter(part_of("chunk") == part).groupBy("chunk").cogroup(
+        others.filter(F.col("part") == part).drop("part").groupBy("chunk")).applyInArrow(
+            pool, "doc_id long, vector binary"), "document-vectors", known)
     discard(*known)
     return reduce(DataFrame.unionByName, vectors)
 

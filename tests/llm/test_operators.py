@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfscope.llm import (
     chat, decontaminate, jobs, language, near_duplicates, packing, quality_model,
     quality_rules, sharding, url_filter, warc)
-from shelfscope.session import fresh_dir, shared_dir
+from shelfscope.session import discard, discard_part, fresh_dir, shared_dir, store
 
 SCHEMA = "doc_id long, text string, lang string, source string, component long"
 
@@ -270,6 +270,16 @@ def test_only_vectors_stay_on_disk(spark):
     assert {path.parent.name for path in set(folder.glob("*/*")) - before} == {"document-vectors"}
 
 
+def test_parts_of_a_stored_table_are_deleted_one_by_one(spark):
+    table = store(spark.range(9).selectExpr("id", "id % 3 AS part"), "parted", "part")
+    discard_part(table, "part", 1)
+    assert sorted(r.id for r in table.filter("part = 2").collect()) == [2, 5, 8]
+    folder = Path(shared_dir(spark).removeprefix("file://")) / "shelfscope/parted"
+    assert {path.name for path in folder.glob("*/part=*")} == {"part=0", "part=2"}
+    discard(table)
+    assert not list(folder.glob("*"))
+
+
 def test_models_predict_documents_they_have_not_seen(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     known = spark.read.parquet(f"{root}/documents.parquet").filter("lang is not null").select("doc_id", "lang")
