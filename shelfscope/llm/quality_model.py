@@ -4,11 +4,14 @@ Every word has a fixed sparse random vector, made from its hash. A word's meanin
 sum of the random vectors of the words around it, over the whole corpus. All words have one,
 however rare. Texts are dealt into chunks of bounded size. A chunk sends the sums of its words,
 cut into ranges of word hashes, and gets back for every word what the other chunks add to it.
-Texts are sent to their chunks in parts, one after the other, as they would fill the disks
-beside the sums, and sums are deleted part by part as they are used. A document is the mean of its words' vectors, of their
-squares, and of the products of neighbours, which tell repetition from prose. A network of
-two layers, trained with numpy on a bounded sample of labelled documents, scores it; a
-temperature fitted on documents that the training left out calibrates the probability.
+Words that more than half of the chunks have are the exception: most of a reply would be
+theirs, though they are few, at most twice as many as a chunk has on average. Their sums over
+the whole corpus are kept once, and every task gets them. Texts are sent to their chunks in
+parts, one after the other, as they would fill the disks beside the sums, and sums are deleted
+part by part as they are used. A document is the mean of its words' vectors, of their squares,
+and of the products of neighbours, which tell repetition from prose. A network of two layers,
+trained with numpy on a bounded sample of labelled documents, scores it; a temperature fitted
+on documents that the training left out calibrates the probability.
 
 Null and empty texts have no words; their vector is 0 and they are scored like others.
 Unlabelled rows and null labels are not learned from. With no label at all every score is
@@ -24,7 +27,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfscope.llm.words import Words, mix, split_words
@@ -83,23 +86,38 @@ def _words_of(table: pa.Table) -> Words:
     return split_words(pa.concat_arrays(table["text"].chunks), fold_case=False)
 
 
-def _exchange(table: pa.Table) -> pa.Table:
+def _exchange(table: pa.Table, chunks: int) -> pa.Table:
     """From one range of words as all chunks have it: for each chunk, the sums of the other chunks.
 
-    The last row, of chunk -1, has the number of words and the sum of their unit vectors.
+    Words that more than half of all ``chunks`` have are left out there. The row of chunk -2 has
+    them, with their whole sums. The row of chunk -1 has the number of words and the sum of their
+    unit vectors.
     """
     sizes = table["size"].to_pylist()
     words = np.concatenate([np.cumsum(_unpack(w, n)) for w, n in zip(table["words"].to_pylist(), sizes)])
     sums = np.concatenate([_unpack(x, n * DIM) for x, n in zip(table["sums"].to_pylist(), sizes)]).reshape(-1, DIM)
-    vocabulary, place = np.unique(words, return_inverse=True)
+    vocabulary, place, found_in = np.unique(words, return_inverse=True, return_counts=True)
     whole = np.empty((len(vocabulary), DIM), np.int64)
     for d in range(DIM):
         whole[:, d] = np.bincount(place, sums[:, d], len(vocabulary))
-    ends = np.cumsum(sizes)
-    others = [_pack(whole[place[i - n:i]] - sums[i - n:i]) for i, n in zip(ends, sizes)]
+    common = found_in > max(1, chunks / 2)
+    others = []
+    for i, n in zip(np.cumsum(sizes), sizes):
+        rare = i - n + np.flatnonzero(~common[place[i - n:i]])
+        others.append(whole[place[rare]] - sums[rare])
     return pa.table({
-        "chunk": [*table["chunk"].to_pylist(), -1], "range": [*table["range"].to_pylist(), -1],
-        "size": [*sizes, len(vocabulary)], "sums": [*others, _unit(whole).sum(axis=0).tobytes()]})
+        "chunk": [*table["chunk"].to_pylist(), -2, -1], "range": [*table["range"].to_pylist(), -1, -1],
+        "size": [*map(len, others), int(common.sum()), len(vocabulary)],
+        "words": pa.array([*[None] * len(others), _pack(np.diff(vocabulary[common], prepend=0)), None], pa.binary()),
+        "sums": [*map(_pack, others), _pack(whole[common]), _unit(whole).sum(axis=0).tobytes()]})
+
+
+def _join_common(rows: list[Row]) -> tuple[int, bytes, bytes]:
+    """(number, words, sums) of the common words of all ranges, ordered by hash and compressed."""
+    words = np.concatenate([np.zeros(0, np.int64), *[np.cumsum(_unpack(r["words"], r["size"])) for r in rows]])
+    sums = np.concatenate([np.zeros(0, np.int64), *[_unpack(r["sums"], r["size"] * DIM) for r in rows]])
+    order = np.argsort(words.view(np.uint64))
+    return len(words), _pack(np.diff(words[order], prepend=0)), _pack(sums.reshape(-1, DIM)[order])
 
 
 def _in_parts(rows: Callable[[int], DataFrame], purpose: str, used: list[DataFrame], *parts: str) -> list[DataFrame]:
@@ -135,28 +153,34 @@ def document_vectors(docs: DataFrame, least_chunks: int = 64) -> DataFrame:
             "words": pa.array([_pack(np.diff(words[i:j], prepend=0)) for _, i, j in own], pa.binary()),
             "sums": pa.array([_pack(sums[i:j]) for _, i, j in own], pa.binary())})
 
-    schema = "chunk long, range long, size long, {}sums binary"
+    schema = "chunk long, range long, size long, words binary, sums binary"
     part_of = lambda key: F.col(key) % PARTS
     counted = _in_parts(lambda part: chunks.filter(part_of("chunk") == part).groupBy("chunk").applyInArrow(
-        count, schema.format("words binary, ")).withColumn("part", part_of("range")), "word-sums", [], "part")
+        count, schema).withColumn("part", part_of("range")), "word-sums", [], "part")
     sums = reduce(DataFrame.unionByName, counted)
     known = _in_parts(lambda part: sums.filter(F.col("part") == part).drop("part").groupBy("range").applyInArrow(
-        _exchange, schema.format("")).withColumn("part", part_of("chunk")), "other-sums", counted, "part")
+        lambda table: _exchange(table, number), schema).withColumn("part", part_of("chunk")),
+        "other-sums", counted, "part")
     discard(*counted)
     others = reduce(DataFrame.unionByName, known)
     ends = sorted(others.filter("chunk = -1").select("size", "sums").collect())
+    common = _join_common(others.filter("chunk = -2 AND size > 0").select("size", "words", "sums").collect())
     mean = sum((np.frombuffer(r.sums) for r in ends), np.zeros(DIM)) / max(1, sum(r["size"] for r in ends))
 
     def pool(table: pa.Table, known: pa.Table) -> pa.Table:
         words = _words_of(table)
         vocabulary, place, sums = _context_sums(words)
         vectors = np.empty((len(vocabulary), DIM), np.float32)
+        size, common_words, whole = common
+        common_words = np.cumsum(_unpack(common_words, size)).view(np.uint64)
+        _, own, at = np.intersect1d(vocabulary, common_words, assume_unique=True, return_indices=True)
+        vectors[own] = _unit(_unit(_unpack(whole, size * DIM).reshape(-1, DIM)[at]) - mean)
+        rare = np.delete(np.arange(len(vocabulary)), own)
         i = 0
         for row in known.sort_by("range").select(["size", "sums"]).to_pylist():
-            j = i + row["size"]
-            whole = sums[i:j] + _unpack(row["sums"], row["size"] * DIM).reshape(-1, DIM)
-            vectors[i:j] = _unit(_unit(whole) - mean)
-            i = j
+            k = rare[i:i + row["size"]]
+            vectors[k] = _unit(_unit(sums[k] + _unpack(row["sums"], len(k) * DIM).reshape(-1, DIM)) - mean)
+            i += len(k)
         del sums
         out = np.zeros((table.num_rows, WIDTH), np.float32)
         counts = np.diff(words.first)
@@ -171,7 +195,7 @@ def document_vectors(docs: DataFrame, least_chunks: int = 64) -> DataFrame:
         return pa.table({"doc_id": table["doc_id"], "vector": pa.array([r.tobytes() for r in out], pa.binary())})
 
     vectors = _in_parts(lambda part: chunks.filter(part_of("chunk") == part).groupBy("chunk").cogroup(
-        others.filter(F.col("part") == part).drop("part").groupBy("chunk")).applyInArrow(
+        others.filter(F.col("part") == part).drop("part", "words").groupBy("chunk")).applyInArrow(
             pool, "doc_id long, vector binary"), "document-vectors", known)
     discard(*known)
     return reduce(DataFrame.unionByName, vectors)

@@ -11,6 +11,7 @@ import random
 import re
 import time
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -262,6 +263,26 @@ def test_rare_words_have_vectors_of_their_own(spark):
         assert np.allclose(np.frombuffer(r.vector, np.float32), found[r.doc_id], atol=1e-5)
 
 
+def test_sums_of_common_words_are_not_kept_for_every_chunk(spark, monkeypatch):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(1000)]
+    texts = [" ".join(rng.choices(words, k=800)) for _ in range(300)]
+    sent = Counter()
+
+    def measured(table, purpose, *parts):
+        stored = store(table, purpose, *parts)
+        if "sums" in stored.columns:
+            sent[purpose] += stored.agg(F.sum(F.octet_length("sums"))).first()[0] or 0
+        return stored
+
+    monkeypatch.setattr(quality_model, "store", measured)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.vector for r in quality_model.document_vectors(rows).collect()}
+    assert 0 < sent["other-sums"] < sent["word-sums"] / 2
+    for r in quality_model.document_vectors(rows, least_chunks=1).collect():
+        assert np.allclose(np.frombuffer(r.vector, np.float32), np.frombuffer(found[r.doc_id], np.float32), atol=1e-5)
+
+
 def test_only_vectors_stay_on_disk(spark):
     folder = Path(shared_dir(spark).removeprefix("file://")) / "shelfscope"
     before = set(folder.glob("*/*"))
