@@ -45,7 +45,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int,
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, uid = shared_encoder(tokenizer), TaskContext.get().partitionId() << 40
-        for batch in (p for b in batches for p in by_size(b, "text")):
+        for batch in (p for b in batches for p in by_size(b, "text", 1 << 20)):
             ids, first = encode(batch["text"])
             rows = []
             for doc, a, b in zip(batch["doc_id"].to_pylist(), first, first[1:]):
@@ -61,6 +61,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int,
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, kinds)],
                 ["uid", "doc_id", "piece", "start", "length", "ids_crc32", "ids"][:len(columns)])
+        pa.default_memory_pool().release_unused()  # the process lives on and serves other steps
 
     return docs.select("doc_id", "text").mapInArrow(
         pieces, schema + ", ids array<long>" * with_ids)

@@ -8,6 +8,7 @@ together from known ids with a few numpy passes. Other tokenizers get whole text
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 from shelfscope.llm.words import split_words
 
 REMEMBERED = 3_000_000  # words; about 40 bytes each
+AT_ONCE = 4096  # words the tokenizer gets in one call: its answers take a kilobyte each
 
 
 class TextEncoder:
@@ -36,13 +38,16 @@ class TextEncoder:
 
     def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
         """Add unknown words; ``keys`` are ascending."""
-        ids = [np.uint32(x) for x in self._encode(texts)]
-        size = np.fromiter(map(len, ids), np.int32, len(ids))
+        size, pool = np.zeros(len(texts), np.int32), [self.pool]
+        for i in range(0, len(texts), AT_ONCE):
+            ids = self._encode(texts[i:i + AT_ONCE])
+            size[i:i + len(ids)] = [len(x) for x in ids]
+            pool.append(np.fromiter(chain.from_iterable(ids), np.uint32))
         begin = len(self.pool) + np.cumsum(size, dtype=np.int64) - size
         at = np.searchsorted(self.keys, keys)
         self.keys, self.begin, self.size = (np.insert(old, at, new) for old, new in (
             (self.keys, keys), (self.begin, begin), (self.size, size)))
-        self.pool = np.concatenate([self.pool, *ids])
+        self.pool = np.concatenate(pool)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

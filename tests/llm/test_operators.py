@@ -15,12 +15,13 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.llm import (
     chat, decontaminate, jobs, language, near_duplicates, packing, quality_model,
-    quality_rules, sharding, url_filter, warc)
+    quality_rules, sharding, tokens, url_filter, warc)
 from shelfscope.session import discard, discard_part, fresh_dir, shared_dir, store
 
 SCHEMA = "doc_id long, text string, lang string, source string, component long"
@@ -101,6 +102,17 @@ def test_shards_hold_every_row_once_in_near_equal_bytes(docs, texts):
     assert len({r.shard for r in rows if r.doc_id in (8, 10)}) == 1  # equal texts
 
 
+def test_tokenizer_gets_many_new_words_in_portions(monkeypatch):
+    words = [f"w{i}x{i * 7919 % 10_007}" for i in range(20_000)]
+    encoder, calls = tokens.TextEncoder(jobs.tokenizer_path()), []
+    plain = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: calls.append(len(texts)) or plain(texts))
+    texts = [" ".join(words), None, " ".join(words[::-3])]
+    ids, first = encoder(pa.array(texts))
+    assert encoder.by_word and sum(calls) == len(words) and max(calls) <= 5_000
+    assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == plain([t or "" for t in texts])
+
+
 def test_packed_sequences_are_full_and_gapless(docs, texts):
     rows = packing.pack(docs, jobs.tokenizer_path(), capacity=256).collect()
     by_sequence = {}
