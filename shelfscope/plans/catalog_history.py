@@ -16,7 +16,6 @@ from shelfscope.functions.dates import utc_day
 from shelfscope.functions.prices import parse_price
 from shelfscope.plans.current_catalog import latest_responses
 from shelfscope.schema import FIELD_NAMES, TYPED_COLUMNS
-from shelfscope.session import store
 from shelfscope.sources import fs
 from shelfscope.sources.keyed_table import KeyedTable
 
@@ -26,16 +25,20 @@ PERIOD_COLUMNS = ("app_id", "valid_from", "valid_to", *FIELD_NAMES[1:])
 def beside_in_time(rows: DataFrame, value: Column, name: str, later: bool = False) -> DataFrame:
     """Add ``name``: ``value`` of the same app's row before, or after if ``later``.
 
-    ``rows`` have one row per (app_id, fetched_at) and the ``day`` of ``fetched_at``.
+    ``rows`` have one row per (app_id, fetched_at) and the ``day`` of ``fetched_at``. The last row of
+    each day is found in the same order as the neighbours within the day, and both steps leave out
+    the same rows, so they share one exchange and what ``rows`` come from is read once.
     """
     turn = F.desc if later else F.asc
     in_day = Window.partitionBy("app_id", "day").orderBy(turn("fetched_at"))
-    rows = rows.withColumn("_value", F.struct(value.alias("value")))
-    pick = F.min_by if later else F.max_by
-    days = rows.groupBy("app_id", "day").agg(pick("_value", "fetched_at").alias("_end")).select(
-        "app_id", "day", F.lag("_end").over(Window.partitionBy("app_id").orderBy(turn("day"))).alias("_other_day"))
-    return rows.withColumn("_same_day", F.lag("_value").over(in_day)).join(days, ["app_id", "day"]).withColumn(
-        name, F.coalesce("_same_day", "_other_day")["value"]).drop("_value", "_same_day", "_other_day")
+    rows = rows.filter("app_id is not null and day is not null").withColumns({
+        "_opens": F.lag("fetched_at").over(in_day).isNull(), "_closes": F.lead("fetched_at").over(in_day).isNull(),
+        "_same_day": F.lag(value).over(in_day)})
+    days = rows.filter("_closes").select("app_id", "day", F.lag(value).over(
+        Window.partitionBy("app_id").orderBy(turn("day"))).alias("_other_day"))
+    return rows.join(days, ["app_id", "day"]).withColumn(
+        name, F.when(F.col("_opens"), F.col("_other_day")).otherwise(F.col("_same_day"))).drop(
+        "_opens", "_closes", "_same_day", "_other_day")
 
 
 def periods(fetches: DataFrame) -> DataFrame:
@@ -45,8 +48,7 @@ def periods(fetches: DataFrame) -> DataFrame:
     next begins, or never. States are compared by a digest of their fields.
     """
     digest = F.md5(F.to_json(F.struct(*FIELD_NAMES[1:])).cast("binary"))
-    marked = store(fetches.select("app_id", "fetched_at", utc_day(F.col("fetched_at")).alias("day"),
-                                  digest.alias("state")), "state-digests")
+    marked = fetches.select("app_id", "fetched_at", utc_day(F.col("fetched_at")).alias("day"), digest.alias("state"))
     starts = beside_in_time(marked, F.col("state"), "before").filter(~F.col("state").eqNullSafe(F.col("before")))
     spans = beside_in_time(starts.drop("before"), F.col("fetched_at"), "valid_to", later=True)
     return fetches.join(spans.select("app_id", "fetched_at", "valid_to"), ["app_id", "fetched_at"]).withColumnRenamed(

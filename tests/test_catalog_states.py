@@ -17,7 +17,8 @@ import pytest
 from brute_payloads import classify, typed
 from pyspark.sql import functions as F
 
-from shelfscope.plans.catalog_history import PERIOD_COLUMNS, CatalogHistory, price_index_by_day
+from shelfscope.plans.catalog_history import (
+    PERIOD_COLUMNS, CatalogHistory, beside_in_time, periods, price_index_by_day)
 from shelfscope.plans.current_catalog import current_products, fill_loosely_typed
 from shelfscope.plans.makers import merge_maker_spellings
 from shelfscope.plans.models import tag_price_effects
@@ -104,6 +105,31 @@ def test_bodies_are_kept_once(spark, responses, tmp_path):
     assert not list(tmp_path.glob("periods/batches/*"))  # the first version is written directly
 
 
+def test_neighbours_in_time(spark):
+    hours = [0, 5, 9, 30, 80, 81]  # the day changes after the first, third and fourth
+    rows = [(1, START + dt.timedelta(hours=h), v) for h, v in zip(hours, ["a", None, "b", None, "c", "c"])]
+    rows += [(2, START, "z"), (None, START, "y")]
+    marked = spark.createDataFrame(rows, "app_id long, fetched_at timestamp, v string").withColumn(
+        "day", F.to_date("fetched_at"))
+    found = lambda later: sorted((r.app_id, r.fetched_at, r.beside) for r in beside_in_time(
+        marked, F.col("v"), "beside", later).collect())
+    times = [(a, t) for a, t, _ in rows[:7]]
+    assert found(False) == [(*k, v) for k, v in zip(times, [None, "a", None, "b", None, "c", None])]
+    assert found(True) == [(*k, v) for k, v in zip(times, [None, "b", None, "c", "c", None, None])]
+
+
+def test_periods_read_their_fetches_twice(spark, data_dir, tmp_path):
+    """Once to tell states apart, and once for the fields of those that begin a period."""
+    current_products(all_responses(spark, f"{data_dir}/sf0.001"), *TYPED_COLUMNS).write.parquet(f"file://{tmp_path}/f")
+    fetches, adaptive = spark.read.parquet(f"file://{tmp_path}/f"), spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the whole plan is known before it runs
+    try:
+        plan = periods(fetches)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("FileScan") == 2
+
+
 def test_price_index(responses):
     apps = fetches(responses)
     days = sorted({t.date() for times in apps.values() for t, _, _ in times})
