current_catalog_changes: write and compare only the rows of each day

Symptom: The job wrote the whole catalog anew for each day and shuffled all versions three times to compare them.
Evidence: On the 0.01 GB tables it shuffled 87 MB and read 1,990,493 rows.
Fix: A merge into a keyed table adds the rows of its batch, and the latest row of a key is chosen on reading. Versions are compared by the rows that each wrote. Response bodies no longer take part in choosing a day's last response.
Effect: at 1 GB of input CPU 1273 -> 672 s, shuffle 8.70 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 1.10 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 407 -> 42 MB; at 6 GB of input CPU 5008 -> 2172 s, shuffle 52.03 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 13.45 -> 6.08 GB, longest task 48 -> 33 s, peak JVM execution memory of a task 579 -> 201 MB; with hot keys, at 1 GB of input CPU 1192 -> 696 s, shuffle 8.65 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 1.10 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 407 -> 42 MB.

@@ -16,13 +16,12 @@ from shelfscope.jobs.current import current_rows, typed_rows
 from shelfscope.jobs.ingest import extract_app_ids
 from shelfscope.plans import ingest as I
 from shelfscope.plans.catalog_history import CatalogHistory
-from shelfscope.plans.current_catalog import catalog_changes, current_columns, latest_per_key
+from shelfscope.plans.current_catalog import catalog_changes, current_columns, latest_responses
 from shelfscope.plans.legacy_repair import COMPLETED, complete_catalog, repair_shifted_rows
 from shelfscope.plans.publish import ReportRefresh, publish_reports
 from shelfscope.schema import FIELD_NAMES, TYPED_COLUMNS
 from shelfscope.session import fresh_dir, store
 from shelfscope.sources.keyed_table import KeyedTable
-from shelfscope.sources.payloads import typed_catalog
 from shelfscope.sources.snapshots import (
     encode_snapshot_rows,
     read_snapshot_day,
@@ -122,17 +121,15 @@ def backfill_from_legacy_catalog(spark: SparkSession, root: str) -> DataFrame:
 def current_catalog_changes(spark: SparkSession, root: str, buckets: int = 8) -> DataFrame:
     """Keep a version of the current catalog for each day of first and later fetches, and compare them.
 
-    Fetches of one time are of one day, so bodies settle ties before the day is merged.
+    Fetches of one time are of one day, so ties are settled before the day is merged.
     """
-    accepted = typed_catalog(all_responses(spark, root), extras=True).select(
-        utc_day(F.col("fetched_at")).alias("day"), "app_id", "fetched_at", "body", "product_type", "product_name",
-        "price")
-    daily = store(latest_per_key(accepted, ("day", "app_id")).drop("body").repartition("day").sortWithinPartitions(
-        "day"), "daily-products")
+    latest = latest_responses(all_responses(spark, root), ("app_id", "day"), "day", "product_type", "product_name",
+                              "price")
+    daily = store(latest.repartition("day").sortWithinPartitions("day"), "daily-products")
     table = KeyedTable(spark, fresh_dir(spark, "catalog-versions"), "app_id", ("fetched_at",), buckets)
     days = [row["day"] for row in daily.select("day").distinct().orderBy("day").collect()]
     for day in days or [None]:
-        table.merge(daily.filter(F.col("day") == F.lit(day)).drop("day"), day and day.isoformat())
+        table.merge(daily.filter(F.col("day") == F.lit(day)).drop("day"), day and day.isoformat(), read=False)
     return catalog_changes(table)
 
 

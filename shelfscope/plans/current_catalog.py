@@ -83,19 +83,18 @@ def latest_responses(responses: DataFrame, per: tuple[str, ...], *columns: str)
 def catalog_changes(table: KeyedTable) -> DataFrame:
     """Products whose type, name or price differs between a version of the catalog and the next.
 
-    The label of a version is its day. Only buckets that a version wrote are read.
+    The label of a version is its day. There are as many labels as versions, so they are broadcast.
     """
     labels = table.spark.createDataFrame(
         [(v, table.manifest(v)["label"]) for v in table.versions()], "version int, day string")
-    sides = {flag: table.changed_rows().filter(F.col("is_new") == flag).select("version", "app_id", *[
-        F.col(f"product_{c}" if c != "price" else c).alias(f"{side}_{c}") for c in ("type", "name", "price")])
-        for side, flag in (("old", False), ("new", True))}
+    compared = {"type": "product_type", "name": "product_name", "price": "price"}
     differs = F.lit(False)
-    for c in ("type", "name", "price"):
-        differs = differs | ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
-    return sides[False].join(sides[True], ["version", "app_id"]).filter(differs).join(labels, "version").select(
+    for c in compared.values():
+        differs = differs | ~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+    return table.changed_rows().filter(F.col("app_id").isNotNull() & differs).join(
+        F.broadcast(labels), "version").select(
         F.col("day").cast("date").alias("version_date"), "app_id",
-        *[f"{side}_{c}" for c in ("type", "name", "price") for side in ("old", "new")])
+        *[F.col(f"{side}.{c}").alias(f"{side}_{name}") for name, c in compared.items() for side in ("old", "new")])
 
 
 def fill_loosely_typed(current: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def start_upsert(result: DataFrame, table: KeyedTable, checkpoint: str, merge: b
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if merge:
-            table.merge(batch)
+            table.merge(batch, read=False)
         else:
             table.replace(batch)
 

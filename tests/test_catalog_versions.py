@@ -10,7 +10,7 @@ from shelfscope.plans import ingest as I
 from shelfscope.plans.current_catalog import (
     _latest_by_hash, catalog_changes, current_products, latest_per_key, price_change_history)
 from shelfscope.session import fresh_dir
-from shelfscope.sources import fs
+from shelfscope.sources import fs, keyed_table
 from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.sources.payloads import typed_catalog
 from shelfscope.sources.snapshots import (
@@ -42,6 +42,34 @@ def test_merge_leaves_untouched_buckets_alone(spark):
     assert {r.k for r in table.read().filter("v = 'other'").collect()} == {8, 99} and table.read().count() == 51
 
 
+def test_merge_writes_only_its_batch(spark, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MOST_PARTS", 3)
+    table = KeyedTable(spark, fresh_dir(spark, "keyed"), "app_id", ("at",), buckets=2)
+    batch = lambda at, *ids: spark.createDataFrame(
+        [(i, "game", f"{at}", None, at) for i in ids],
+        "app_id int, product_type string, product_name string, price string, at int")
+    written = lambda v: spark.read.parquet(f"{table.root}/rows/_version={v}").count()
+    table.merge(batch(1, *range(40)), "2024-05-01")
+    table.merge(batch(5, *range(10)), "2024-05-02")
+    table.merge(batch(3, *range(20)), "2024-05-03")  # late for the first ten
+    assert [written(v) for v in (1, 2, 3)] == [40, 10, 20]
+    assert table.merge(batch(6, 0, 99), "2024-05-04", read=False) is None
+    assert written(4) == 41 and all(parts == [4] for parts in table.manifest(4)["buckets"].values())
+    names = lambda v: {r.app_id: int(r.product_name) for r in table.read(v).collect()}
+    third = {i: 5 if i < 10 else 3 if i < 20 else 1 for i in range(40)}
+    assert names(3) == third and names(4) == third | {0: 6, 99: 6}
+    found = [(r.version_date.day, r.app_id, r.old_name, r.new_name) for r in catalog_changes(table).collect()]
+    assert sorted(found) == [*[(2, i, "1", "5") for i in range(10)], *[(3, i, "1", "3") for i in range(10, 20)],
+                             (4, 0, "5", "6")]
+
+
+def test_records_that_name_one_version_for_a_bucket(spark):
+    table = KeyedTable(spark, fresh_dir(spark, "keyed"), "k", ("at",), buckets=1)
+    table.merge(spark.createDataFrame([(1, 1)], "k int, at int"))
+    fs.write_record(spark, f"{table.root}/versions/1.json", table.manifest(1) | {"buckets": {"0": 1}})
+    assert table.merge(spark.createDataFrame([(1, 2), (2, 1)], "k int, at int")).count() == 2
+
+
 def test_version_without_a_whole_record_is_not_there(spark):
     table = KeyedTable(spark, fresh_dir(spark, "keyed"), "k", ("at",), buckets=2)
     table.merge(spark.createDataFrame([(1, 1)], "k int, at int"))
