@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -151,24 +152,53 @@ def ingest_daily_batch(spark: SparkSession, listed: DataFrame, catalog: DataFram
     return outcomes.select("app_id", "batch_index", "accepted", "reason")
 
 
+def next_part(listed: DataFrame, payloads: DataFrame, cursor: int, pending: int,
+              n: int) -> tuple[DataFrame, DataFrame, int]:
+    """Ids and responses for the next runs, stored apart, and how many pending ids lie beyond them.
+
+    With r runs ahead, a part serves about the square root of r. So neither the whole tables nor a
+    large part of them are read in every run. With few runs ahead the tables stay as they are.
+    """
+    runs = pending // n
+    if runs > 4:
+        ahead = F.col("app_id") > cursor
+        share = (math.isqrt(runs) + 1) * n / pending
+        last = listed.filter(ahead).agg(F.percentile_approx("app_id", share)).first()[0]
+        here = ahead & (F.col("app_id") <= last)
+        near = store(listed.filter(here), "part-ids")
+        held = near.count()
+        if n <= held < pending:
+            return near, store(payloads.filter(here), "part-responses"), pending - held
+        discard(near)
+    return listed, payloads, 0
+
+
 def ingest_until_caught_up(spark: SparkSession, listed: DataFrame, payloads: DataFrame, folder: str,
                            first_day: dt.date, n: int = DEFAULT_BATCH) -> DataFrame:
     """Ingest day after day until no id is pending or a day accepts nothing.
 
-    Each run takes its cursor from the snapshots of the runs before it. Returns one row per
-    run: (run, cursor, pending, batch_size, accepted, rejected).
+    Each run takes its cursor from the snapshots of the runs before it. It reads a part of the ids
+    and responses that holds its whole batch. Returns one row per run: (run, cursor, pending,
+    batch_size, accepted, rejected).
     """
     runs, nothing = [], listed.select("app_id").limit(0)
+    near, found, beyond = listed, payloads, 0
     while True:
         cursor = last_id(spark, nothing, f"{folder}/snapshots")
-        pending = listed.filter(F.col("app_id") > cursor).count()
+        pending = near.filter(F.col("app_id") > cursor).count() + beyond
         if not pending:
             break
+        if not runs or beyond and pending - beyond < n:
+            if near is not listed:
+                discard(near, found)
+            near, found, beyond = next_part(listed, payloads, cursor, pending, n)
         day = first_day + dt.timedelta(days=len(runs))
-        size, accepted = ingest_daily_batch(spark, listed, nothing, payloads, folder, day, n).agg(
+        size, accepted = ingest_daily_batch(spark, near, nothing, found, folder, day, n).agg(
             F.count(F.lit(1)), F.count_if("accepted")).first()
         runs.append((len(runs) + 1, cursor, pending, size, accepted, size - accepted))
         if not accepted:
             break
+    if near is not listed:
+        discard(near, found)
     return spark.createDataFrame(runs, "run int, cursor bigint, pending bigint, batch_size bigint, "
                                        "accepted bigint, rejected bigint")

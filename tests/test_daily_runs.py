@@ -49,6 +49,26 @@ def test_runs_until_caught_up(spark):
                                     fresh_dir(spark, "catch-up"), DAY, 3).count() == 0
 
 
+def test_many_runs_read_parts_of_the_tables(spark, monkeypatch):
+    ids = [i for i in range(1, 37) for _ in range(1 + (i % 9 == 0))]  # every ninth is listed twice
+    listed, found = spark.createDataFrame([(i,) for i in ids], "app_id bigint"), _responses(
+        spark, [i for i in range(1, 40) if i % 5])
+    read, outcomes = [], I.batch_outcomes
+    monkeypatch.setattr(I, "batch_outcomes", lambda batch, payloads: (
+        read.append(payloads.count()), outcomes(batch, payloads))[1])
+    got = sorted(map(tuple, I.ingest_until_caught_up(spark, listed, found, fresh_dir(spark, "catch-up"), DAY, 3).collect()))
+    expected, cursor = [], 0
+    while pending := [i for i in ids if i > cursor]:
+        accepted = [i for i in pending[:3] if i % 5]
+        expected.append((len(expected) + 1, cursor, len(pending), len(pending[:3]), len(accepted),
+                         len(pending[:3]) - len(accepted)))
+        if not accepted:
+            break
+        cursor = max(accepted)
+    assert got == expected and len(got) > 9
+    assert max(read[:6]) < found.count() / 2
+
+
 def test_responses_of_a_batch_do_not_pass_through_the_driver(spark):
     batch = spark.createDataFrame([(10, 0), (20, 1)], "app_id bigint, batch_index int")
     found = I.batch_outcomes(batch, _responses(spark, [10]))
